@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from wakeline.config import (
     DEFAULT_SETTINGS,
     FIELD_ALIASES,
-    NUMERIC_FIELDS,
     REQUIRED_FIELDS,
     TEXT_FIELDS,
     DetectionSettings,
@@ -24,11 +23,15 @@ from wakeline.functions.times import parse_report_time
 PING_FIELDS = ("mmsi", "ts", "lat", "lon", "sog", "cog", "vessel_name", "destination", "eta", "nav_status")
 # Internal column: time bucket used to spread one vessel's track over tasks.
 BUCKET = "track_bucket"
-# Bucket of pings without a time; it sorts after every real bucket.
+# Buckets of pings without a time sort after every real bucket.  Such pings
+# are ordered by speed first, so they are split by whole knots of speed
+# (null speed last) and stay in track order across their buckets.
 NULL_TIME_BUCKET = 9_000_000_000_000
+NULL_SPEED_OFFSET = 1_000_000
 
 
-def _q(name: str) -> Column:
+def quoted(name: str) -> Column:
+    """A column reference that tolerates dots and back-ticks in the name."""
     return F.col("`" + name.replace("`", "``") + "`")
 
 
@@ -48,10 +51,16 @@ def require_fields(binding: dict[str, str | None], aliases: dict[str, tuple[str,
         raise ValueError(f"required ping fields not found (aliases tried: {tried})")
 
 
-def time_bucket(ts: Column, seconds: int) -> Column:
-    return F.when(ts.isNull(), F.lit(NULL_TIME_BUCKET)).otherwise(
-        F.floor(F.unix_seconds(ts) / F.lit(seconds)).cast("long")
+def time_bucket(ts: Column, sog: Column, seconds: int) -> Column:
+    """Track bucket of a ping: whole periods of `seconds` since the epoch.
+
+    Buckets are ordered like the track (time, then speed), so a track is the
+    concatenation of its buckets in bucket order.
+    """
+    null_time = F.lit(NULL_TIME_BUCKET) + F.coalesce(
+        F.floor(F.greatest(sog, F.lit(0.0))).cast("long"), F.lit(NULL_SPEED_OFFSET)
     )
+    return F.when(ts.isNull(), null_time).otherwise(F.floor(F.unix_seconds(ts) / F.lit(seconds)).cast("long"))
 
 
 def _as_double(c: Column) -> Column:
@@ -85,27 +94,29 @@ def prepare_pings(
     passthrough = [c for c in raw.columns if c not in used]
 
     ts_src = binding["ts"]
-    staged = raw.withColumn("__ts", parse_report_time(_q(ts_src))).withColumn(
-        BUCKET, time_bucket(F.col("__ts"), settings.track_bucket_seconds)
+    sog_src = binding["sog"]
+    sog = _as_double(quoted(sog_src)) if sog_src else F.lit(None).cast("double")
+    staged = raw.withColumn("__ts", parse_report_time(quoted(ts_src))).withColumn(
+        BUCKET, time_bucket(F.col("__ts"), sog, settings.track_bucket_seconds)
     )
-    staged = staged.repartition(_q(binding["mmsi"]), F.col(BUCKET)).dropDuplicates()
+    staged = staged.repartition(quoted(binding["mmsi"]), F.col(BUCKET)).dropDuplicates()
 
     def meta(fld: str) -> dict:
         return {"header": binding[fld] or fld}
 
     cols: list[Column] = [
-        _q(binding["mmsi"]).cast("string").alias("mmsi", metadata=meta("mmsi")),
+        quoted(binding["mmsi"]).cast("string").alias("mmsi", metadata=meta("mmsi")),
         F.col("__ts").alias("ts", metadata=meta("ts")),
     ]
     for fld in ("lat", "lon", "sog", "cog"):
         src = binding[fld]
-        c = _as_double(_q(src)) if src else F.lit(None).cast("double")
+        c = _as_double(quoted(src)) if src else F.lit(None).cast("double")
         cols.append(c.alias(fld, metadata=meta(fld)))
     for fld in TEXT_FIELDS:
         src = binding[fld]
-        c = _q(src).cast("string") if src else F.lit(None).cast("string")
+        c = quoted(src).cast("string") if src else F.lit(None).cast("string")
         cols.append(c.alias(fld, metadata=meta(fld)))
-    cols += [_q(c) for c in passthrough]
+    cols += [quoted(c) for c in passthrough]
     if keep_bucket:
         cols.append(F.col(BUCKET))
     return staged.select(*cols)
@@ -116,6 +127,18 @@ def ping_columns(pings: DataFrame) -> list[str]:
     return [c for c in pings.columns if c != BUCKET]
 
 
+def without_internal(pings: DataFrame) -> DataFrame:
+    """Prepared pings as users see them (the track bucket dropped)."""
+    return pings.drop(BUCKET) if BUCKET in pings.columns else pings
+
+
+def with_bucket(pings: DataFrame, settings: DetectionSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Add the track bucket to typed pings that lack it (e.g. other feeds)."""
+    if BUCKET in pings.columns:
+        return pings
+    return pings.withColumn(BUCKET, time_bucket(F.col("ts"), F.col("sog"), settings.track_bucket_seconds))
+
+
 def header_of(pings: DataFrame, fld: str) -> str:
     """The feed's header name behind a prepared field (for null-field reports)."""
     try:
@@ -123,5 +146,3 @@ def header_of(pings: DataFrame, fld: str) -> str:
     except KeyError:
         return fld
 
-
-assert set(NUMERIC_FIELDS) <= set(PING_FIELDS)
