@@ -132,6 +132,26 @@ def deviation_sentence(
     return F.when(turn.isNotNull() & cog_before.isNotNull() & cog_after.isNotNull(), full).otherwise(partial)
 
 
+# Fixed sentence endings per event type (the arrival, departure, anchoring
+# and proximity templates); deviations have their own builder above.
+_SENTENCE_PARTS = {
+    "ARRIVAL": (" arrived near ", ". Vessel decelerated to near-zero speed, indicating a port call or anchorage entry."),
+    "DEPARTURE": (
+        " departed from ",
+        ". Vessel accelerated from a stationary or slow state, indicating the start of a transit.",
+    ),
+    "ANCHORING": (
+        " anchored near ",
+        ". Vessel held a near-stationary position across multiple consecutive pings.",
+    ),
+    "PROXIMITY": (
+        " was detected in close proximity to another vessel near ",
+        ". This may indicate a rendezvous, convoy operation, or potential collision risk.",
+    ),
+}
+SENTENCE_TYPES = ("ROUTE_DEVIATION", *_SENTENCE_PARTS)
+
+
 def event_sentence(
     event_type: Column,
     name: Column,
@@ -142,57 +162,31 @@ def event_sentence(
     cog_before: Column,
     cog_after: Column,
     speed: Column,
+    types: tuple[str, ...] | None = None,
 ) -> Column:
-    """Template sentence for an event of any type.
+    """Template sentence for an event of any type (or only of ``types``).
 
     Without a time the sentence says the data was insufficient.  No model is
-    called: the text is a fixed template per event type.
+    called: the text is a fixed template per event type.  Limiting ``types``
+    keeps unused templates out of the generated code.
     """
-    at = F.concat(F.lit(" near "), region, F.lit(" at "), report_time_text(ts))
-    text = (
-        F.when(
-            event_type == "ROUTE_DEVIATION",
-            deviation_sentence(name, region, ts, turn, direction, cog_before, cog_after, speed),
-        )
-        .when(
-            event_type == "ARRIVAL",
-            F.concat(
-                name,
-                F.lit(" arrived"),
-                at,
-                F.lit(". Vessel decelerated to near-zero speed, indicating a port call or anchorage entry."),
-            ),
-        )
-        .when(
-            event_type == "DEPARTURE",
-            F.concat(
-                name,
-                F.lit(" departed from "),
-                region,
-                F.lit(" at "),
-                report_time_text(ts),
-                F.lit(". Vessel accelerated from a stationary or slow state, indicating the start of a transit."),
-            ),
-        )
-        .when(
-            event_type == "ANCHORING",
-            F.concat(
-                name,
-                F.lit(" anchored"),
-                at,
-                F.lit(". Vessel held a near-stationary position across multiple consecutive pings."),
-            ),
-        )
-        .when(
-            event_type == "PROXIMITY",
-            F.concat(
-                name,
-                F.lit(" was detected in close proximity to another vessel"),
-                at,
-                F.lit(". This may indicate a rendezvous, convoy operation, or potential collision risk."),
-            ),
-        )
-        .otherwise(F.concat(name, F.lit(" triggered a "), event_type, F.lit(" event"), at, F.lit(".")))
-    )
+    wanted = SENTENCE_TYPES if types is None else tuple(types)
+    when_time = report_time_text(ts)
+    text = None
+    for t in wanted:
+        if t == "ROUTE_DEVIATION":
+            branch = deviation_sentence(name, region, ts, turn, direction, cog_before, cog_after, speed)
+        elif t in _SENTENCE_PARTS:
+            middle, tail = _SENTENCE_PARTS[t]
+            branch = F.concat(name, F.lit(middle), region, F.lit(" at "), when_time, F.lit(tail))
+        else:
+            continue
+        text = F.when(event_type == t, branch) if text is None else text.when(event_type == t, branch)
+    other = F.concat(name, F.lit(" triggered a "), event_type, F.lit(" event near "), region, F.lit(" at "),
+                     when_time, F.lit("."))
+    if types is None:
+        text = other if text is None else text.otherwise(other)
     fallback = F.concat(name, F.lit(" triggered a "), event_type, F.lit(" event. (Insufficient data for full summary.)"))
+    if text is None:
+        return F.when(ts.isNull(), fallback)
     return F.when(ts.isNull(), fallback).otherwise(F.coalesce(text, fallback))

@@ -19,6 +19,7 @@ from wakeline.functions.text import (
     confidence_band,
     confidence_label,
 )
+from wakeline.operators.tracks import ORDER_KEYS
 from wakeline.sources.pings import without_internal
 
 STATE_FIELDS = ("lat", "lon", "sog", "cog", "vessel_name", "destination", "eta", "nav_status")
@@ -28,7 +29,7 @@ def latest_key() -> Column:
     """Ordering struct for 'latest': greatest time, null times lowest; ties
     by track order, the later winning."""
     parts = [F.col("ts").isNotNull().alias("has_ts"), F.col("ts").alias("ts")]
-    for k in ("sog", "cog", "lat", "lon"):
+    for k in ORDER_KEYS[1:]:
         parts += [F.col(k).isNull().alias(f"{k}_null"), F.col(k).alias(k)]
     return F.struct(*parts)
 
@@ -36,7 +37,7 @@ def latest_key() -> Column:
 def first_key() -> Column:
     """Ordering struct for 'first in track order' (each key nulls last)."""
     parts = []
-    for k in ("ts", "sog", "cog", "lat", "lon"):
+    for k in ORDER_KEYS:
         parts += [F.col(k).isNull().alias(f"{k}_null"), F.col(k).alias(k)]
     return F.struct(*parts)
 
@@ -132,9 +133,8 @@ def summary_digest(events: DataFrame, n: int = 3, spread: int = 64) -> DataFrame
     per group.  Ties in time are broken by the text.
     """
     s = events.where(F.col("ai_summary").isNotNull())
-    key = F.struct(F.col("timestamp").isNull().alias("tn"), F.col("timestamp").alias("t"))
-    firsts = s.groupBy(*GROUP_KEYS, "ai_summary").agg(F.min(key).alias("__k"))
-    order = [F.col("__k"), F.col("ai_summary")]
+    firsts = s.groupBy(*GROUP_KEYS, "ai_summary").agg(F.min("timestamp").alias("__t"))
+    order = [F.asc_nulls_last("__t"), F.col("ai_summary")]
     sliced = firsts.withColumn("__slice", F.pmod(F.xxhash64("ai_summary"), F.lit(spread)))
     w1 = Window.partitionBy(*GROUP_KEYS, "__slice").orderBy(*order)
     top_slices = sliced.withColumn("__r", F.row_number().over(w1)).where(F.col("__r") <= n)

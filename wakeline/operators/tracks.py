@@ -24,17 +24,21 @@ from wakeline.config import DEFAULT_SETTINGS, DetectionSettings
 from wakeline.sources.pings import BUCKET, quoted, with_bucket
 
 TRACK_KEYS = ("ts", "sog", "cog", "lat", "lon")
+# Pings equal in every track key keep a fixed order by their text fields, so
+# which of them raises an event (and carries its name) is repeatable.
+TIE_BREAK_KEYS = ("vessel_name", "destination", "eta", "nav_status")
+ORDER_KEYS = TRACK_KEYS + TIE_BREAK_KEYS
 
 
 def track_order() -> list[Column]:
     """Sort order of a track: each key ascending, nulls last."""
-    return [F.asc_nulls_last(k) for k in TRACK_KEYS]
+    return [F.asc_nulls_last(k) for k in ORDER_KEYS]
 
 
 def track_rank_key() -> Column:
     """A struct that compares like the track order (nulls last per key)."""
     parts = []
-    for k in TRACK_KEYS:
+    for k in ORDER_KEYS:
         parts += [F.col(k).isNull().alias(f"{k}_null"), F.col(k).alias(k)]
     return F.struct(*parts)
 

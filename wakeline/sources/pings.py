@@ -57,9 +57,10 @@ def time_bucket(ts: Column, sog: Column, seconds: int) -> Column:
     Buckets are ordered like the track (time, then speed), so a track is the
     concatenation of its buckets in bucket order.
     """
-    null_time = F.lit(NULL_TIME_BUCKET) + F.coalesce(
-        F.floor(F.greatest(sog, F.lit(0.0))).cast("long"), F.lit(NULL_SPEED_OFFSET)
+    speed_part = F.when(sog.isNull(), F.lit(NULL_SPEED_OFFSET)).otherwise(
+        F.floor(F.greatest(sog, F.lit(0.0))).cast("long")
     )
+    null_time = F.lit(NULL_TIME_BUCKET) + speed_part
     return F.when(ts.isNull(), null_time).otherwise(F.floor(F.unix_seconds(ts) / F.lit(seconds)).cast("long"))
 
 
