@@ -121,6 +121,11 @@ class VoyageSettings:
     trend_window_hours: int = 3
     presence_half_width: int = 3
     presence_threshold: float = 0.5
+    # Per-vessel work is split into ordered blocks (see operators.sequence):
+    # rows per position block, hours per trend bucket, ids per id bucket.
+    position_block: int = 4096
+    trend_bucket_hours: int = 24
+    id_bucket: int = 1 << 16
     measures: tuple[tuple[str, str], ...] = field(
         default=(
             ("speed", "speed"),
