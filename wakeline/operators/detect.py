@@ -178,20 +178,23 @@ def event_id(row_key: Column, event_type: Column, digits: int) -> Column:
     return F.concat(F.lit("EVT-"), F.upper(F.substring(F.md5(F.concat_ws("|", row_key, event_type)), 1, digits)))
 
 
-def ping_key(pings: DataFrame) -> Column:
+def ping_key(pings: DataFrame, exclude: tuple[str, ...] = ()) -> Column:
     """Text that identifies a prepared ping by all of its columns."""
-    cols = [quoted(c) for c in pings.columns if c != BUCKET]
+    cols = [quoted(c) for c in pings.columns if c != BUCKET and c not in exclude]
     return F.to_json(F.struct(*cols))
 
 
-def detect_events(pings: DataFrame, settings: DetectionSettings = DEFAULT_SETTINGS) -> DataFrame:
+def detect_events(
+    pings: DataFrame, settings: DetectionSettings = DEFAULT_SETTINGS, extra: tuple[str, ...] = ()
+) -> DataFrame:
     """The events table: one row per (ping, event type) from all four detectors.
 
     One window pass computes every detector; matching pings are exploded into
     one row per type, and only then is the region named, so the region CASE
-    runs on events rather than on every ping.
+    runs on events rather than on every ping.  ``extra`` ping columns are
+    carried to the output (after the event columns) and left out of the id.
     """
-    key = ping_key(pings)
+    key = ping_key(pings, extra)
     flags_speed = null_flags(
         (header_of(pings, "lat"), F.col("lat")),
         (header_of(pings, "lon"), F.col("lon")),
@@ -244,6 +247,7 @@ def detect_events(pings: DataFrame, settings: DetectionSettings = DEFAULT_SETTIN
         dev_only(round_half_even(F.col("sog"), 1)).alias("speed_kts"),
         region_name(F.col("lat"), F.col("lon")).alias("region_name"),
         F.lit(None).cast("string").alias("ai_summary"),
+        *[quoted(c) for c in extra],
     )
 
 
