@@ -53,10 +53,10 @@ def turn_direction(previous: Column, current: Column) -> Column:
 
 
 def compass_point(degrees: Column) -> Column:
-    """One of eight direction words; round(deg / 45) ties to even; null gives null."""
+    """One of eight direction words; round(deg / 45) ties to even; null gives 'unknown direction'."""
     words = F.array(*[F.lit(w) for w in COMPASS_WORDS])
     index = F.pmod(F.bround(degrees / 45, 0), F.lit(8)).cast("int")
-    return F.element_at(words, index + 1)
+    return F.when(degrees.isNull(), F.lit("unknown direction")).otherwise(F.element_at(words, index + 1))
 
 
 def haversine_nm(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
