@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import region_name
-from wakeline.functions.numbers import mean_hundredths, round_half_even
+from wakeline.functions.numbers import hundredths, mean_hundredths, mean_hundredths_from, round_half_even
 from wakeline.functions.text import (
     activity_band,
     activity_text,
@@ -108,9 +108,30 @@ def _grouped_aggs() -> list[Column]:
         F.max("timestamp").alias("last_event"),
         mean_hundredths(F.col("confidence_score")).alias("avg_confidence"),
         latest.alias("__latest"),
+        F.sum(hundredths(F.col("confidence_score"))).alias("__hsum"),
+        F.count("confidence_score").alias("__hn"),
     ]
 
 
+def stats_from_groups(grouped: DataFrame) -> DataFrame:
+    """``vessel_event_stats`` derived from per-(vessel, name, type) aggregates.
+
+    Counts and integer score sums add up exactly, so the per-vessel figures
+    equal those computed from the events themselves.
+    """
+    dev = F.col("event_type") == "ROUTE_DEVIATION"
+    g = grouped.groupBy("vessel_id").agg(
+        F.sum("event_count").cast("long").alias("event_count"),
+        F.coalesce(F.sum(F.when(dev, F.col("event_count"))), F.lit(0)).cast("long").alias("deviation_count"),
+        F.sum(F.when(dev, F.col("__hsum"))).alias("__s"),
+        F.sum(F.when(dev, F.col("__hn"))).alias("__n"),
+    )
+    return g.select(
+        "vessel_id", "event_count", "deviation_count",
+        mean_hundredths_from(F.col("__s"), F.col("__n")).alias("mean_deviation_confidence"),
+    )
+
+
 def events_grouped(events: DataFrame) -> DataFrame:
     """Per (vessel id, name, type): count, first and last time, mean confidence, last region."""
     g = events.groupBy(*GROUP_KEYS).agg(*_grouped_aggs())
@@ -124,7 +145,7 @@ def events_grouped(events: DataFrame) -> DataFrame:
     )
 
 
-def summary_digest(events: DataFrame, n: int = 3, spread: int = 64) -> DataFrame:
+def summary_digest(events: DataFrame, n: int = 3, spread: int = 64, groups: DataFrame | None = None) -> DataFrame:
     """Per (vessel id, name, type): the first ``n`` distinct summaries in time order, joined by '; '.
 
     Never gathers a whole group: each distinct text keeps its first time
@@ -149,13 +170,16 @@ def summary_digest(events: DataFrame, n: int = 3, spread: int = 64) -> DataFrame
             "; ",
         ).alias("digest")
     )
-    groups = events.select(*GROUP_KEYS).distinct()
-    return groups.join(digest, list(GROUP_KEYS), "left").select(*GROUP_KEYS, "digest")
+    if groups is None:
+        groups = events.select(*GROUP_KEYS).distinct()
+    return groups.select(*GROUP_KEYS).join(digest, list(GROUP_KEYS), "left").select(*GROUP_KEYS, "digest")
 
 
-def vessel_context(pings: DataFrame, events: DataFrame) -> DataFrame:
+def vessel_context(pings: DataFrame, events: DataFrame | None, stats: DataFrame | None = None) -> DataFrame:
     """Per vessel report context: last position and speed, first name,
-    destination and ETA, event counts, and coarse activity and confidence bands."""
+    destination and ETA, event counts, and coarse activity and confidence bands.
+
+    ``stats`` (``vessel_event_stats``) may be given instead of the events."""
     p = without_internal(pings).where(F.col("mmsi").isNotNull())
 
     def first_non_null(c: str) -> Column:
@@ -167,7 +191,8 @@ def vessel_context(pings: DataFrame, events: DataFrame) -> DataFrame:
         first_non_null("destination"),
         first_non_null("eta"),
     )
-    stats = vessel_event_stats(events)
+    if stats is None:
+        stats = vessel_event_stats(events)
     j = ctx.join(stats, ctx["mmsi"] == stats["vessel_id"], "left")
     return j.select(
         "mmsi",
@@ -211,11 +236,13 @@ def shipment_report(events: DataFrame, pings: DataFrame) -> DataFrame:
     """Grouped events per (vessel, name, type) with digest, last position and vessel context.
 
     ``events`` should carry summaries (``add_summaries``) for the digest.
-    The context joins on the real vessel id.
+    The context joins on the real vessel id.  Events are read by two
+    aggregates only (the groups and the digest's first occurrences); the
+    per-vessel event counts come from the groups.
     """
     g = events.groupBy(*GROUP_KEYS).agg(*_grouped_aggs())
-    digest = summary_digest(events)
-    ctx = vessel_context(pings, events).select(
+    digest = summary_digest(events, groups=g)
+    ctx = vessel_context(pings, None, stats_from_groups(g)).select(
         F.col("mmsi").alias("__mmsi"),
         "last_seen",
         "activity",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wakeline.config import DEFAULT_VOYAGE_SETTINGS, VoyageSettings
 from wakeline.operators import sequence as seq
+from wakeline.session import materialize
 
 TRACK_COLUMNS = (
     "ais_int_id", "mmsi", "timestamp", "ts_date", "latitude", "longitude", "course", "speed", "heading",
@@ -237,14 +238,15 @@ def voyage_frame(
     Adds trend deltas and statuses, ``terminal_type``, ``event_description``
     (operating state), ``prev_in_terminal``, ``avg_terminal``, the new
     ``voyage_count``, ``voyage_leg_type`` and the vessel position ``pos``.
+    Each stage that several later branches read is checkpointed to the
+    shared folder, so no branch recomputes the stages before it.
     """
-    rows = open_voyage_rows(tracks)
-    rows = join_terminals(rows, terminals)
+    rows = materialize(join_terminals(open_voyage_rows(tracks), terminals))
     rows = trend_labels(rows, settings)
     rows = rows.withColumn("event_description", operating_state(settings))
-    rows = with_vessel_position(rows, settings)
-    rows = terminal_presence(rows, settings)
-    rows = voyage_counter(rows, settings)
+    rows = materialize(with_vessel_position(rows, settings))
+    rows = materialize(terminal_presence(rows, settings))
+    rows = materialize(voyage_counter(rows, settings))
     return voyage_leg_type(rows)
 
 

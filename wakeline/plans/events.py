@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wakeline.config import DEFAULT_SETTINGS
 from wakeline.operators import detect as D
 from wakeline.operators import fleet, labels, lookup, profile, proximity, regions, reports
-from wakeline.session import use_utc
+from wakeline.session import materialize, use_utc
 from wakeline.sources.pings import prepare_pings as _prepare
 from wakeline.sources.pings import without_internal
 from wakeline.sources.tables import read_table
@@ -147,7 +147,7 @@ def events_grouped(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def summary_digest(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.summary_digest(labels.add_summaries(events(spark, folder)))
+    return reports.summary_digest(materialize(labels.add_summaries(events(spark, folder))))
 
 
 def vessel_context(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,12 +157,12 @@ def vessel_context(spark: SparkSession, folder: str) -> DataFrame:
 
 def shipment_report(spark: SparkSession, folder: str) -> DataFrame:
     p = pings(spark, folder)
-    return reports.shipment_report(labels.add_summaries(D.detect_events(p)), p)
+    return reports.shipment_report(materialize(labels.add_summaries(D.detect_events(p))), p)
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     p = pings(spark, folder)
-    ev = labels.add_summaries(D.detect_events(p))
+    ev = materialize(labels.add_summaries(D.detect_events(p)))
     labeled = labels.label_pings(p, labels.first_event_per_minute(ev))
     return reports.run_summary(labeled, ev)
 
