@@ -72,8 +72,11 @@ def vessel_status(pings: DataFrame, events: DataFrame) -> DataFrame:
     Both inputs are reduced to one row per vessel before they meet, so the
     join shuffles only the two aggregates.
     """
-    state = last_known_state(pings)
-    stats = vessel_event_stats(events)
+    return status_rows(last_known_state(pings), vessel_event_stats(events))
+
+
+def status_rows(state: DataFrame, stats: DataFrame) -> DataFrame:
+    """Fleet status rows from ``last_known_state`` and ``vessel_event_stats`` rows."""
     j = state.join(stats, state["mmsi"] == stats["vessel_id"], "left")
     dev = F.coalesce(F.col("deviation_count"), F.lit(0)).cast("long")
     return j.select(
