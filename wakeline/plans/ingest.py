@@ -9,34 +9,34 @@ from pyspark.sql import DataFrame, SparkSession
 from wakeline.session import use_utc
 from wakeline.sources import dispatch, json_feed, nmea
 from wakeline.sources.pings import prepare_pings
-from wakeline.sources.tables import read_table
+from wakeline.sources.tables import read_table, spread
 
 
 def json_ping_ingest(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    parsed = json_feed.parse_json_files(read_table(spark, folder, "ais_json_files"))
+    parsed = json_feed.parse_json_files(spread(read_table(spark, folder, "ais_json_files")))
     return parsed.pings.select(*json_feed.JSON_PING_COLUMNS)
 
 
 def json_skipped_lines(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return json_feed.parse_json_files(read_table(spark, folder, "ais_json_files")).skipped
+    return json_feed.parse_json_files(spread(read_table(spark, folder, "ais_json_files"))).skipped
 
 
 def nmea_ping_ingest(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return nmea.decode_lines(read_table(spark, folder, "ais_nmea_lines")).pings.select(*nmea.NMEA_PING_COLUMNS)
+    return nmea.decode_lines(spread(read_table(spark, folder, "ais_nmea_lines"))).pings.select(*nmea.NMEA_PING_COLUMNS)
 
 
 def nmea_dropped_lines(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return nmea.decode_lines(read_table(spark, folder, "ais_nmea_lines")).dropped
+    return nmea.decode_lines(spread(read_table(spark, folder, "ais_nmea_lines"))).dropped
 
 
 def unified_ping_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """CSV-style reports, JSON feed files and radio logs as one ping table."""
     use_utc(spark)
     csv_like = dispatch.to_common(prepare_pings(read_table(spark, folder, "ais_pings")), "csv")
-    js = dispatch.to_common(json_feed.parse_json_files(read_table(spark, folder, "ais_json_files")).pings, "json")
-    nm = dispatch.to_common(nmea.decode_lines(read_table(spark, folder, "ais_nmea_lines")).pings, "nmea")
+    js = dispatch.to_common(json_feed.parse_json_files(spread(read_table(spark, folder, "ais_json_files"))).pings, "json")
+    nm = dispatch.to_common(nmea.decode_lines(spread(read_table(spark, folder, "ais_nmea_lines"))).pings, "nmea")
     return dispatch.unify(csv_like, js, nm)
