@@ -10,7 +10,7 @@ from wakeline.functions.geo import region_name
 # Grid cell size (degrees) used to turn the box-containment join into an
 # equi-join: each box is listed once per cell it touches.
 AREA_CELL_DEGREES = 1.0
-# Largest number of area boxes that may be broadcast to every task.
+# Largest number of (box, cell) rows that may be broadcast to every task.
 MAX_BROADCAST_AREAS = 100_000
 
 
@@ -34,9 +34,9 @@ def tag_custom_areas(
 
     A range join done as an equi-join on grid cells: every box is exploded
     into the cells it overlaps, each point looks up its own cell, and the
-    exact edge test filters the candidates.  The area table is broadcast
-    only when its row count is at most ``max_broadcast``; otherwise both
-    sides are shuffled on the cell.  The winning box per point is chosen by
+    exact edge test filters the candidates.  The exploded box table is
+    broadcast only when it has at most ``max_broadcast`` rows; otherwise
+    both sides are shuffled on the cell.  The winning box per point is chosen by
     ``min_by`` on (priority, area_id).
     """
     pts = points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("lat", "lon").distinct()
@@ -46,8 +46,8 @@ def tag_custom_areas(
     boxes = areas.select(*box_cols, F.explode(lat_cells).alias("__clat")).select(
         *box_cols, "__clat", F.explode(lon_cells).alias("__clon")
     )
-    n_boxes = areas.count()
-    side = F.broadcast(boxes) if n_boxes <= max_broadcast else boxes
+    n_cells = boxes.count()
+    side = F.broadcast(boxes) if n_cells <= max_broadcast else boxes
     keyed = pts.select("lat", "lon", _cell(F.col("lat"), cell).alias("__clat"), _cell(F.col("lon"), cell).alias("__clon"))
     hit = keyed.join(side, ["__clat", "__clon"], "inner").where(
         F.col("lat").between(F.col("south"), F.col("north")) & F.col("lon").between(F.col("west"), F.col("east"))

@@ -76,9 +76,9 @@ def run_log_stream(
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        judged = nmea.judge_lines(batch).withColumn("batch_id", F.lit(batch_id))
-        good = judged.where(F.col("reason").isNull()).select(*nmea.NMEA_PING_COLUMNS, "batch_id")
-        bad = judged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason", "batch_id")
+        classified = nmea.classify_lines(batch).withColumn("batch_id", F.lit(batch_id))
+        good = classified.where(F.col("reason").isNull()).select(*nmea.NMEA_PING_COLUMNS, "batch_id")
+        bad = classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason", "batch_id")
         good.write.mode("overwrite").parquet(f"{base}/pings/batch_id={batch_id}")
         bad.write.mode("overwrite").parquet(f"{base}/quarantine/batch_id={batch_id}")
 
