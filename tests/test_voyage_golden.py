@@ -44,3 +44,16 @@ def test_latest_candidate_decides_the_leg(spark):
     legs = voyages.voyage_leg_type(voyages.voyage_counter(voyages.terminal_presence(pos)))
     got = [(int(r.voyage_count), r.voyage_leg_type) for r in legs.orderBy("timestamp").collect()]
     assert got == [(0, "unknown")] * 3 + [(1, "laden")] * 7
+
+
+def test_trends_left_open_frames_and_missing_ids(spark):
+    cols = ", ".join(f"{c} double" for c in ("speed", "distance_to_anchorage", "distance_to_terminal", "draught"))
+    schema = f"ais_int_id bigint, mmsi string, timestamp timestamp, {cols}"
+    # Made-up track: ids 1-4 and 6 (5 missing), uneven times.
+    points = [(1, 0, 10.0), (2, 1, 8.0), (3, 3, 2.0), (4, 8, 5.0), (6, 13, 1.0)]
+    rows = [(i, "999000002", T0 + dt.timedelta(hours=h), v, 1.0, 1.0, 1.0) for i, h, v in points]
+    labelled = voyages.trend_labels(spark.createDataFrame(rows, schema)).orderBy("ais_int_id").collect()
+    assert [r.speed_delta_3h for r in labelled] == [None, -2.0, -6.0, None, None]
+    assert [r.speed_delta_1i for r in labelled] == [None, -2.0, -6.0, 3.0, None]
+    assert [r.speed_status for r in labelled] == ["stable", "decreasing", "decreasing", "increasing", "stable"]
+    assert {r.draught_status for r in labelled} == {"stable"}
