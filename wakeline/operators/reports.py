@@ -42,7 +42,24 @@ def first_key() -> Column:
     return F.struct(*parts)
 
 
+def _latest_prefix(field: str) -> Column:
+    """The 'latest' ordering up to and including ``field``.
+
+    Pings that tie on every key up to ``field`` have equal ``field`` values,
+    so the maximum of this shorter struct decides the field exactly.
+    """
+    parts = [F.col("ts").isNotNull().alias("has_ts"), F.col("ts").alias("ts")]
+    for k in ORDER_KEYS[1:]:
+        parts += [F.col(k).isNull().alias(f"{k}_null"), F.col(k).alias(k)]
+        if k == field:
+            break
+    return F.struct(*parts)
+
+
 def _latest_non_null(field: str) -> Column:
+    if field in ORDER_KEYS:
+        latest = F.max(F.when(F.col(field).isNotNull(), _latest_prefix(field)))
+        return latest.getField(field).alias(field)
     return F.max_by(F.col(field), F.when(F.col(field).isNotNull(), latest_key())).alias(field)
 
 
