@@ -203,7 +203,14 @@ def vessel_context(pings: DataFrame, events: DataFrame | None, stats: DataFrame
     p = without_internal(pings).where(F.col("mmsi").isNotNull())
 
     def first_non_null(c: str) -> Column:
-        return F.min_by(F.col(c), F.when(F.col(c).isNotNull(), first_key())).alias(c)
+        # Pings tying on every track key up to ``c`` share its value, so the
+        # minimum of that key prefix decides it exactly.
+        parts = []
+        for k in ORDER_KEYS:
+            parts += [F.col(k).isNull().alias(f"{k}_null"), F.col(k).alias(k)]
+            if k == c:
+                break
+        return F.min(F.when(F.col(c).isNotNull(), F.struct(*parts))).getField(c).alias(c)
 
     ctx = p.groupBy("mmsi").agg(
         F.max_by(F.struct("ts", "lat", "lon", "sog"), latest_key()).alias("__last"),
