@@ -34,14 +34,6 @@ def latest_key() -> Column:
     return F.struct(*parts)
 
 
-def first_key() -> Column:
-    """Ordering struct for 'first in track order' (each key nulls last)."""
-    parts = []
-    for k in ORDER_KEYS:
-        parts += [F.col(k).isNull().alias(f"{k}_null"), F.col(k).alias(k)]
-    return F.struct(*parts)
-
-
 def _latest_prefix(field: str) -> Column:
     """The 'latest' ordering up to and including ``field``.
 
