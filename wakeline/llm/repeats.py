@@ -3,9 +3,10 @@
 A passage is any run of 200 bytes.  Every such window is filed under the
 smallest hash among the 100-byte strings it holds, so equal windows meet under
 one key, and neighbouring windows of a text mostly share theirs and travel as
-one segment.  Keys that occur once are dropped at once.  The distinct segments
-of the others are dealt to shards by key, and each shard finds its repeated
-windows in a suffix array built by induced sorting.  Keys with very many
+one segment.  Keys that occur once are dropped at once, and equal segments are
+one.  Where a key has different segments, one text of each is dealt to shards by
+key, and each shard finds its repeated windows in a suffix array built by
+induced sorting.  Keys with very many
 different segments, such as the edges of a phrase that a large part of the
 corpus contains, are settled by counting their windows instead, which spreads
 over all tasks.
@@ -17,9 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from pyspark.sql.types import BinaryType
+from xxhash import xxh3_64_intdigest
 
 from wakeline.llm.common import Scratch, table
 from wakeline.llm.suffixes import repeated_windows
@@ -70,45 +73,55 @@ def segments(data: np.ndarray, up: np.ndarray, down: np.ndarray) -> tuple[np.nda
     return begins, sizes, keys.view(np.int64), np.isin(keys, twice) if len(twice) else np.zeros(len(keys), bool)
 
 
+@F.pandas_udf(BinaryType())
+def packed(texts: pd.Series) -> pd.Series:
+    """Texts compressed, for the way through a shuffle; null counts as empty."""
+    press = zstandard.ZstdCompressor(level=3)
+    return texts.map(lambda text: press.compress(encoded(text)))
+
+
+def unpacked(bodies: pd.Series) -> list[bytes]:
+    open_up = zstandard.ZstdDecompressor()
+    return [open_up.decompress(body) for body in bodies]
+
+
 def encoded(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
 
 def filed_segments(docs: DataFrame) -> DataFrame:
-    """``row_key`` and what ``segments`` gives of every text."""
+    """``row_key``, a ``digest`` of the bytes, and what ``segments`` gives, for every segment of every text."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         up, down = powers(1 << 16)
         for batch in batches:
-            found = []
+            found, digests = [], []
             for row_key, text in zip(batch["row_key"], map(encoded, batch["text"]), strict=True):
                 if len(text) >= WINDOW:
                     if len(text) > len(up):
                         up, down = powers(2 * len(text))
-                    found.append((row_key, *segments(np.frombuffer(text, np.uint8), up, down)))
+                    first, windows, key, twice = segments(np.frombuffer(text, np.uint8), up, down)
+                    found.append((np.full(len(first), row_key), first, windows, key, twice))
+                    view = memoryview(text)
+                    digests += [xxh3_64_intdigest(view[a:b]) for a, b in zip(first.tolist(), (first + windows + WINDOW - 1).tolist(), strict=True)]
             if found:
-                keys, first, windows, key, twice = zip(*found, strict=True)
-                yield pd.DataFrame({"row_key": np.repeat(np.array(keys, object), [len(f) for f in first]), "first": np.concatenate(first),
-                                    "windows": np.concatenate(windows), "key": np.concatenate(key), "twice": np.concatenate(twice)})
+                columns = map(np.concatenate, zip(*found, strict=True))
+                yield pd.DataFrame(dict(zip(("row_key", "first", "windows", "key", "twice"), columns, strict=True))).assign(
+                    digest=np.array(digests, np.uint64).view(np.int64))
 
-    return docs.mapInPandas(run, "row_key binary, first int, windows int, key long, twice boolean")
+    return docs.mapInPandas(run, "row_key long, digest long, key long, first int, windows int, twice boolean")
 
 
 def cut_segments(docs: DataFrame) -> DataFrame:
-    """The bytes of the segments listed in ``places``, with a digest of them."""
+    """The bytes of the segments listed in ``places``."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for low in range(0, len(batch), 500):
-                rows = []
-                part = batch.iloc[low:low + 500]
-                for row_key, text, places in zip(part["row_key"], map(encoded, part["text"]), part["places"], strict=True):
-                    for p in places:
-                        body = text[p["first"]:p["first"] + p["windows"] + WINDOW - 1]
-                        rows.append((row_key, p["first"], p["key"], p["twice"], xxh3_128_digest(body), body))
-                yield pd.DataFrame(rows, columns=["row_key", "first", "key", "twice", "digest", "body"])
+            rows = [(p["key"], p["digest"], text[p["first"]:p["first"] + p["windows"] + WINDOW - 1])
+                    for text, places in zip(unpacked(batch["packed"]), batch["places"], strict=True) for p in places]
+            yield pd.DataFrame(rows, columns=["key", "digest", "body"])
 
-    return docs.mapInPandas(run, "row_key binary, first int, key long, twice boolean, digest binary, body binary")
+    return docs.mapInPandas(run, "key long, digest long, body binary")
 
 
 def runs(flags: np.ndarray) -> list[dict]:
@@ -121,7 +134,7 @@ def runs(flags: np.ndarray) -> list[dict]:
 
 
 def repeated_in_shards(distinct: DataFrame) -> DataFrame:
-    """``digest`` and the repeated stretches of segments (``key``, ``digest``, ``body``), found by suffix arrays."""
+    """The repeated stretches of segments (``key``, ``digest``, ``body``), found by suffix arrays."""
 
     def flagged(part: pd.DataFrame) -> pd.DataFrame:
         sizes = part["body"].str.len().to_numpy()
@@ -129,7 +142,7 @@ def repeated_in_shards(distinct: DataFrame) -> DataFrame:
         counts = sizes - WINDOW + 1
         valid = np.arange(counts.sum()) + np.repeat(begins - np.cumsum(counts) + counts, counts)
         found = repeated_windows(np.frombuffer(b"".join(part["body"]), np.uint8), valid, WINDOW)
-        return pd.DataFrame({"digest": part["digest"], "spans": [runs(f) for f in np.split(found, np.cumsum(counts)[:-1])]})
+        return pd.DataFrame({"key": part["key"], "digest": part["digest"], "spans": [runs(f) for f in np.split(found, np.cumsum(counts)[:-1])]})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
@@ -148,38 +161,39 @@ def repeated_in_shards(distinct: DataFrame) -> DataFrame:
             yield flagged(pd.concat(held, ignore_index=True))
 
     return distinct.repartition("key").sortWithinPartitions("key").select("key", "digest", "body").mapInPandas(
-        run, "digest binary, spans array<struct<start: int, end: int>>")
+        run, "key long, digest long, spans array<struct<start: int, end: int>>")
 
 
 def repeated_by_count(distinct: DataFrame) -> DataFrame:
     """The same for segments of crowded keys, by counting each window's hash."""
-    windows = distinct.select("digest", F.explode(F.sequence(F.lit(1), F.length("body") - WINDOW + 1)).alias("at"), "body")
-    hashed = windows.select("digest", "at", *[F.xxhash64(F.substring("body", F.col("at"), F.lit(WINDOW)), F.lit(i)).alias(f"w{i}") for i in (0, 1)])
+    windows = distinct.select("key", "digest", F.explode(F.sequence(F.lit(1), F.length("body") - WINDOW + 1)).alias("at"), "body")
+    hashed = windows.select("key", "digest", "at", *[F.xxhash64(F.substring("body", F.col("at"), F.lit(WINDOW)), F.lit(i)).alias(f"w{i}") for i in (0, 1)])
     often = hashed.groupBy("w0", "w1").agg(F.count("*").alias("n")).where("n > 1").select("w0", "w1")
     span = F.struct((F.col("at") - 1).alias("start"), (F.col("at") - 1 + WINDOW).alias("end"))
-    return hashed.join(often, ["w0", "w1"]).groupBy("digest").agg(F.collect_list(span).alias("spans"))
+    return hashed.join(often, ["w0", "w1"]).groupBy("key", "digest").agg(F.collect_list(span).alias("spans"))
 
 
 def repeated_spans(docs: DataFrame, scratch: Scratch) -> DataFrame:
     """Repeated stretches of each text: ``row_key`` and ``spans`` in bytes, possibly overlapping.
 
-    ``docs`` has ``row_key`` (binary) and ``text``.
+    ``docs`` has ``row_key`` (a number for each different row) and ``text``.
     """
     filed = scratch.save(filed_segments(docs))
     often = filed.groupBy("key").agg(F.count("*").alias("n"), F.max("twice").alias("twice")).where("n > 1 or twice").select("key")
-    places = filed.join(often, "key").groupBy("row_key").agg(F.collect_list(F.struct("first", "windows", "key", "twice")).alias("places"))
-    cuts = scratch.save(cut_segments(docs.join(places, "row_key").select("row_key", "text", "places")))
-    distinct = scratch.save(cuts.groupBy("key", "digest").agg(F.count("*").alias("copies"), F.first("body").alias("body"), F.max("twice").alias("twice")))
-    crowds = distinct.groupBy("key").agg(F.count("*").alias("n"), F.max("twice").alias("twice"))
-    single = distinct.drop("twice").join(crowds.where(f"(n > 1 or twice) and n <= {CROWDED}").select("key"), "key")
-    crowded = distinct.join(crowds.where(f"n > {CROWDED}").select("key"), "key")
-    whole = F.array(F.struct(F.lit(0).alias("start"), F.length("body").alias("end")))
-    found = distinct.where("copies > 1").select("digest", whole.alias("spans"))
-    found = found.union(repeated_in_shards(single)).union(repeated_by_count(crowded))
-    inside = found.select("digest", F.explode("spans").alias("span"))
-    placed = cuts.select("row_key", "first", "digest").join(inside, "digest").select(
-        "row_key", F.struct((F.col("first") + F.col("span.start")).alias("start"), (F.col("first") + F.col("span.end")).alias("end")).alias("span"))
-    return placed.groupBy("row_key").agg(F.collect_set("span").alias("spans"))
+    shared = scratch.save(filed.join(often, "key"))
+    scratch.drop(filed)
+    distinct = scratch.save(shared.groupBy("key", "digest").agg(
+        F.count("*").alias("copies"), F.max("twice").alias("twice"), F.min(F.struct("row_key", "first", "windows")).alias("place")))
+    crowds = distinct.groupBy("key").agg(F.count("*").alias("n"), F.max("twice").alias("twice")).where("n > 1 or twice").select("key", "n")
+    places = distinct.drop("twice").join(crowds.select("key"), "key").groupBy("place.row_key").agg(
+        F.collect_list(F.struct("key", "digest", "place.first", "place.windows")).alias("places"))
+    bodies = scratch.save(cut_segments(docs.select("row_key", packed("text").alias("packed")).join(places, "row_key").select("packed", "places")).join(crowds, "key"))
+    whole = F.array(F.struct(F.lit(0).alias("start"), (F.col("place.windows") + WINDOW - 1).alias("end")))
+    found = distinct.where("copies > 1").select("key", "digest", whole.alias("spans"))
+    found = found.union(repeated_in_shards(bodies.where(F.col("n") <= CROWDED))).union(repeated_by_count(bodies.where(F.col("n") > CROWDED)))
+    placed = shared.select("row_key", "first", "key", "digest").join(found, ["key", "digest"]).select("row_key", "first", F.explode("spans").alias("span"))
+    return placed.groupBy("row_key").agg(F.collect_set(F.struct(
+        (F.col("first") + F.col("span.start")).alias("start"), (F.col("first") + F.col("span.end")).alias("end"))).alias("spans"))
 
 
 def merged(spans) -> list[tuple[int, int]]:
@@ -200,18 +214,18 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     window occurs.  A null text counts as empty; equal rows repeat each other.
     """
     scratch = Scratch(docs.sparkSession)
-    keyed = docs.select("doc_id", "text", F.unhex(F.md5(F.concat_ws("|", F.col("doc_id").cast("string"), "text"))).alias("row_key"))
+    keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     spans = repeated_spans(keyed.select("row_key", "text"), scratch)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for text, found in zip(map(encoded, batch["text"]), map(merged, batch["spans"]), strict=True):
+            for text, found in zip(unpacked(batch["packed"]), map(merged, batch["spans"]), strict=True):
                 edges = [0, *[x for span in found for x in span], len(text)]
                 rows.append((b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)), [{"start": a, "end": b} for a, b in found]))
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "kept": [k for k, _ in rows], "removed": [r for _, r in rows]})
 
-    return keyed.join(spans, "row_key", "left").select("doc_id", "text", "spans").mapInPandas(
+    return keyed.select("doc_id", "row_key", packed("text").alias("packed")).join(spans, "row_key", "left").select("doc_id", "packed", "spans").mapInPandas(
         cut, "doc_id long, kept binary, removed array<struct<start: long, end: long>>")
 
 
