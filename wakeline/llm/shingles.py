@@ -30,8 +30,8 @@ from wakeline.llm.common import Scratch, components, table
 
 WORDS = 5
 PERCENT = 80
-COMMON = 100_000
-HUB_ROUNDS = 3
+COMMON = 500_000
+HUB_ROUNDS = 2
 
 
 def shingle_set(text: str | None, words: int = WORDS) -> np.ndarray:
@@ -80,14 +80,14 @@ def join_keys(shingles: np.ndarray, common: np.ndarray, light: int) -> np.ndarra
     keys = [np.uint64(xxh3_64_intdigest(np.array(part).tobytes(), seed=c))
             for c in subset_sizes(n, light) if c for part in combinations(shingles, c)]
     if n > light:
-        late = np.isin(shingles, common, assume_unique=True, kind="sort") if len(common) else np.zeros(n, bool)
+        late = common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] == shingles if len(common) else np.zeros(n, bool)
         keys += [*shingles[~late][:first_count(n)]]
         keys += [*shingles[late][:first_count(n) - len(keys)]] if len(keys) < first_count(n) else []
     return np.array(keys, np.uint64).view(np.int64)
 
 
 def common_shingles(docs: DataFrame) -> tuple[np.ndarray, float]:
-    """The most frequent shingles, at most 100,000, and the mean number of sets that hold a shingle.
+    """The most frequent shingles, at most 500,000, and the mean number of sets that hold a shingle.
 
     Both only set the search order and its cost; they don't change what links.
     """
@@ -98,7 +98,7 @@ def common_shingles(docs: DataFrame) -> tuple[np.ndarray, float]:
                 part = batch["text"].iloc[low:low + 2000]
                 every = [shingle_set(t) for t in part]
                 found, counts = np.unique(np.concatenate(every), return_counts=True)
-                often = counts >= max(4, len(part) // 100)
+                often = counts > 1
                 yield pd.DataFrame({"shingle": np.append(found[often].view(np.int64), 0), "n": np.append(counts[often], 0),
                                     "sets": np.append(np.zeros(often.sum(), np.int64), counts.sum()),
                                     "distinct": np.append(np.zeros(often.sum(), np.int64), len(found))})
@@ -122,7 +122,8 @@ def similar_components(docs: DataFrame) -> DataFrame:
     scratch = Scratch(spark)
     docs = docs.select("doc_id", "text")
     common, scan_cost = common_shingles(docs)
-    shared = spark.sparkContext.broadcast((common, light_limit(2 * scan_cost)))
+    light = light_limit(2 * scan_cost)
+    shared = spark.sparkContext.broadcast((common, light))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -133,25 +134,25 @@ def similar_components(docs: DataFrame) -> DataFrame:
     rows = scratch.save(docs.mapInPandas(describe, "doc_id long, n long, set_key binary, keys array<long>"))
     classes = scratch.save(rows.where("n > 0 and doc_id is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("rep"), F.first("n").alias("n"), F.first("keys").alias("keys")))
-    links = similar_classes(classes, docs, scratch)
+    links = similar_classes(classes, docs, scratch, light)
     groups = classes.select("set_key", "rep").join(components(links, scratch).withColumnRenamed("id", "rep"), "rep", "left").select(
         "set_key", F.coalesce("component", "rep").alias("component"))
     return rows.select("doc_id", "n", "set_key").join(groups, "set_key", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
 
 
-def similar_classes(classes: DataFrame, docs: DataFrame, scratch: Scratch) -> DataFrame:
+def similar_classes(classes: DataFrame, docs: DataFrame, scratch: Scratch, light: int) -> DataFrame:
     """Links (``a``, ``b``) that join exactly the classes which similarity joins."""
     entries = classes.select("rep", "n", F.explode("keys").alias("key"))
     used = entries.groupBy("key").agg(F.count("*").alias("size")).where("size > 1").select("key")
     lists = scratch.save(entries.join(used, "key"))
-    sets = scratch.save(shingle_sets(docs.join(lists.select(F.col("rep").alias("doc_id")).distinct(), "doc_id")))
+    shared = scratch.save(classes.select("rep", "n", "keys").join(lists.select("rep").distinct(), "rep"))
     links = None
     placed = lists.withColumn("component", F.col("rep"))
     for turn in range(HUB_ROUNDS):
-        hubs = placed.groupBy("key").agg(F.min(F.struct(F.xxhash64("rep", F.lit(turn)), "rep", "n", "component")).alias("hub"))
-        pairs = placed.join(hubs, "key").where("component <> hub.component and n * 100 >= 80 * hub.n and hub.n * 100 >= 80 * n")
-        found = scratch.save(linked(pairs.select(F.least("rep", "hub.rep").alias("a"), F.greatest("rep", "hub.rep").alias("b")), sets))
+        hubs = placed.groupBy("key").agg(F.min(F.struct(F.xxhash64("rep", F.lit(turn)), "rep", "component")).alias("hub"))
+        pairs = placed.join(hubs, "key").where("component <> hub.component")
+        found = linked(pairs.select(F.least("rep", "hub.rep").alias("a"), F.greatest("rep", "hub.rep").alias("b")), shared, docs, scratch, light)
         if found.isEmpty():
             break
         links = found if links is None else links.union(found)
@@ -161,10 +162,31 @@ def similar_classes(classes: DataFrame, docs: DataFrame, scratch: Scratch) -> Da
     mixed = placed.join(spans, "key")
     rest = mixed.where("component <> low").select("key", F.col("rep").alias("rep2"), F.col("n").alias("n2"), F.col("component").alias("other"))
     pairs = mixed.drop("low", "high").join(rest, "key").where("component <> other and n * 100 >= 80 * n2 and n2 * 100 >= 80 * n")
-    found = linked(pairs.select(F.least("rep", "rep2").alias("a"), F.greatest("rep", "rep2").alias("b")), sets)
+    found = linked(pairs.select(F.least("rep", "rep2").alias("a"), F.greatest("rep", "rep2").alias("b")), shared, docs, scratch, light)
     return found if links is None else links.union(found)
 
 
+def linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, scratch: Scratch, light: int) -> DataFrame:
+    """Those of the pairs (``a``, ``b``) whose sets are similar enough.
+
+    First shingles come first: of the two sets, the one whose first few end
+    earlier in the order lacks partners for those that the other's first few
+    don't have.  Pairs that lack too many either way can't link.  Only the texts
+    of the others are read again for their whole sets.
+    """
+    one, two = (classes.select(F.col("rep").alias(x), F.col("n").alias(f"{x}_n"), F.col("keys").alias(f"{x}_keys")) for x in "ab")
+    both = pairs.distinct().join(one, "a").join(two, "b").where("a_n * 100 >= 80 * b_n and b_n * 100 >= 80 * a_n")
+    both = both.withColumn("met", F.size(F.array_intersect("a_keys", "b_keys"))).withColumn(
+        "least", F.ceil(F.lit(PERCENT) * (F.col("a_n") + F.col("b_n")) / (100 + PERCENT)))
+    near = both.where(f"least(a_n, b_n) <= {2 * light} or size(a_keys) - met <= a_n - least or size(b_keys) - met <= b_n - least")
+    near = scratch.save(near.select("a", "b"))
+    ids = scratch.save(near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    sets = scratch.save(shingle_sets(docs.join(ids, "doc_id")))
+    one, two = (sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"{x}_set")) for x in "ab")
+    both = near.join(one, "a").join(two, "b").withColumn("same", F.size(F.array_intersect("a_set", "b_set")))
+    return scratch.save(both.where(f"100 * same >= {PERCENT} * (size(a_set) + size(b_set) - same)").select("a", "b"))
+
+
 def shingle_sets(docs: DataFrame) -> DataFrame:
     """``doc_id`` and its shingles."""
 
@@ -175,13 +197,6 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, shingles array<long>")
 
 
-def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the pairs (``a``, ``b``) whose sets are similar enough."""
-    one, two = (sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"{x}_set")) for x in "ab")
-    both = pairs.distinct().join(one, "a").join(two, "b").withColumn("same", F.size(F.array_intersect("a_set", "b_set")))
-    return both.where(f"100 * same >= {PERCENT} * (size(a_set) + size(b_set) - same)").select("a", "b")
-
-
 def near_duplicates_dropped(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each component: the one with the smallest id, once.  Rows without an id stay."""
     groups = similar_components(docs)
