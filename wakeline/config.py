@@ -23,7 +23,7 @@ class DetectionSettings:
     # the next one so "previous ping" stays exact across bucket edges.
     track_bucket_seconds: int = 3600
     # Length of the hexadecimal part of event ids (md5 based, 4 bits per digit).
-    event_id_digits: int = 24
+    event_id_digits: int = 32
 
 
 DEFAULT_SETTINGS = DetectionSettings()
@@ -35,7 +35,7 @@ FIELD_ALIASES: dict[str, tuple[str, ...]] = {
     "mmsi": ("MMSI", "mmsi", "vessel_id", "VesselID", "VESSEL_ID"),
     "lat": ("LAT", "Latitude", "lat", "latitude", "LATITUDE"),
     "lon": ("LON", "Longitude", "lon", "longitude", "LONGITUDE"),
-    "ts": ("BaseDateTime", "Timestamp", "timestamp", "TIME", "time", "DATETIME"),
+    "ts": ("BaseDateTime", "Timestamp", "timestamp", "TIME", "time", "DATETIME", "ts"),
     "sog": ("SOG", "sog", "Speed", "speed", "SPEED"),
     "cog": ("COG", "cog", "Course", "course", "COURSE"),
     "vessel_name": ("VesselName", "vessel_name", "Name", "name", "VESSEL_NAME"),

@@ -22,12 +22,12 @@ def match_vessel(pings: DataFrame, identifier: str) -> DataFrame:
 
     The identifier is trimmed.  If any ping's id equals it, those pings are
     returned; otherwise pings whose name contains it literally, case ignored
-    (null names never match).  The choice is a scalar subquery that Spark
+    (null names never match).  An empty identifier matches no id.  The choice is a scalar subquery that Spark
     evaluates once and inlines, so the pings are scanned in parallel.
     """
     ident = identifier.strip()
     p = without_internal(pings)
-    by_id = F.col("mmsi") == F.lit(ident)
+    by_id = (F.col("mmsi") == F.lit(ident)) & F.lit(ident != "")
     by_name = F.coalesce(F.upper(F.col("vessel_name")).contains(F.lit(ident.upper())), F.lit(False))
     any_id = p.where(by_id).select((F.count(F.lit(1)) > 0).alias("__any")).scalar()
     return p.where(F.when(any_id, by_id).otherwise(by_name))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from wakeline.config import (
     DEFAULT_SETTINGS,
@@ -83,6 +84,8 @@ def prepare_pings(
       sog and cog are doubles with NaN made null; name, destination, ETA and
       status are text, unchanged.  Absent optional fields are typed nulls.
     * Every other input column follows, unchanged, in input order.
+    * Real timestamps are taken as they are, so prepared pings stay the same
+      when they are prepared again.
 
     The de-duplication shuffle is hash-partitioned on (id, time bucket), the
     same key the track windows use, so detection downstream reuses it instead
@@ -92,18 +95,20 @@ def prepare_pings(
     binding = bind_columns(raw.columns, aliases)
     require_fields(binding, aliases)
     used = {v for v in binding.values() if v is not None}
-    passthrough = [c for c in raw.columns if c not in used]
+    passthrough = [c for c in raw.columns if c not in used and c != BUCKET]
 
     ts_src = binding["ts"]
     sog_src = binding["sog"]
     sog = _as_double(quoted(sog_src)) if sog_src else F.lit(None).cast("double")
-    staged = raw.withColumn("__ts", parse_report_time(quoted(ts_src))).withColumn(
+    timed = raw.schema[ts_src].dataType == TimestampType()
+    staged = raw.withColumn("__ts", quoted(ts_src) if timed else parse_report_time(quoted(ts_src))).withColumn(
         BUCKET, time_bucket(F.col("__ts"), sog, settings.track_bucket_seconds)
     )
     staged = staged.repartition(quoted(binding["mmsi"]), F.col(BUCKET)).dropDuplicates()
 
     def meta(fld: str) -> dict:
-        return {"header": binding[fld] or fld}
+        source = binding[fld]
+        return {"header": raw.schema[source].metadata.get("header", source) if source else fld}
 
     cols: list[Column] = [
         quoted(binding["mmsi"]).cast("string").alias("mmsi", metadata=meta("mmsi")),
@@ -123,11 +128,6 @@ def prepare_pings(
     return staged.select(*cols)
 
 
-def ping_columns(pings: DataFrame) -> list[str]:
-    """The prepared ping columns, without internal ones."""
-    return [c for c in pings.columns if c != BUCKET]
-
-
 def without_internal(pings: DataFrame) -> DataFrame:
     """Prepared pings as users see them (the track bucket dropped)."""
     return pings.drop(BUCKET) if BUCKET in pings.columns else pings

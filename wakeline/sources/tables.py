@@ -4,24 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.session import materialize
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Rows read from fewer splits than the cluster has cores, re-split evenly.
-
-    For per-row heavy work with no shuffle of its own (decoding feeds), a
-    table stored as one large block would otherwise be processed by a
-    single task.  A plain repartition is not enough, because filters are
-    pushed below it into that single scan task; the re-split copy is
-    therefore checkpointed.  Inputs with enough splits pass through
-    unchanged, so at scale this costs nothing.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return materialize(df.repartition(cores))
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """``<folder>/<name>.parquet`` as a DataFrame (lazy; filters and
