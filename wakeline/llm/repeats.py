@@ -119,7 +119,8 @@ def cut_segments(docs: DataFrame) -> DataFrame:
         for batch in batches:
             rows = [(p["key"], p["digest"], text[p["first"]:p["first"] + p["windows"] + WINDOW - 1])
                     for text, places in zip(unpacked(batch["packed"]), batch["places"], strict=True) for p in places]
-            yield pd.DataFrame(rows, columns=["key", "digest", "body"])
+            if rows:
+                yield pd.DataFrame(rows, columns=["key", "digest", "body"])
 
     return docs.mapInPandas(run, "key long, digest long, body binary")
 

@@ -122,7 +122,8 @@ def fit(rows: DataFrame, sample: int = 20_000, prior: float = 50.0, least: float
                 seen[toxic].update({form for word in set(tokens(text)) for form in forms(word)})
                 seen[toxic][None] += 1
         for toxic, counts in seen.items():
-            yield pd.DataFrame({"word": list(counts), "toxic": toxic, "n": list(counts.values())})
+            if counts:
+                yield pd.DataFrame({"word": list(counts), "toxic": toxic, "n": list(counts.values())})
 
     counts = known.mapInPandas(count, "word string, toxic int, n long").groupBy("word").agg(
         F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("bad"),
