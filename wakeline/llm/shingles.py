@@ -8,8 +8,9 @@ one of their first few.  Sets are light as long as listing subsets costs less
 than scanning lists.
 
 Equal sets are one class, so copies are never paired.  Within a list, members
-are first compared with one hub; afterwards only pairs whose members are not yet
-in one component need comparing.  A list of near copies thus costs about as
+are first compared with one hub, then, where that left several components, with
+eight more; afterwards only pairs whose members are not yet in one component
+need comparing.  A list of near copies thus costs about as
 many comparisons as it has members, and no link between components is lost.
 """
 
@@ -31,7 +32,7 @@ from wakeline.llm.common import Scratch, components, table
 WORDS = 5
 PERCENT = 80
 COMMON = 500_000
-HUB_ROUNDS = 2
+HUBS = (1, 8)
 
 
 def shingle_set(text: str | None, words: int = WORDS) -> np.ndarray:
@@ -149,9 +150,12 @@ def similar_classes(classes: DataFrame, docs: DataFrame, scratch: Scratch, light
     shared = scratch.save(classes.select("rep", "n", "keys").join(lists.select("rep").distinct(), "rep"))
     links = None
     placed = lists.withColumn("component", F.col("rep"))
-    for turn in range(HUB_ROUNDS):
-        hubs = placed.groupBy("key").agg(F.min(F.struct(F.xxhash64("rep", F.lit(turn)), "rep", "component")).alias("hub"))
-        pairs = placed.join(hubs, "key").where("component <> hub.component")
+    for turn, count in enumerate(HUBS):
+        firsts = [F.min(F.struct(F.xxhash64("rep", F.lit(turn), F.lit(i)), "rep", "n", "component")).alias(f"hub{i}") for i in range(count)]
+        hubs = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), *firsts).where("low <> high")
+        hubs = hubs.select("key", F.explode(F.array_distinct(F.array(*[
+            F.struct(f"hub{i}.rep", f"hub{i}.n", f"hub{i}.component") for i in range(count)]))).alias("hub"))
+        pairs = placed.join(hubs, "key").where(f"component <> hub.component and n * 100 >= {PERCENT} * hub.n and hub.n * 100 >= {PERCENT} * n")
         found = linked(pairs.select(F.least("rep", "hub.rep").alias("a"), F.greatest("rep", "hub.rep").alias("b")), shared, docs, scratch, light)
         if found.isEmpty():
             break
@@ -163,6 +167,7 @@ def similar_classes(classes: DataFrame, docs: DataFrame, scratch: Scratch, light
     rest = mixed.where("component <> low").select("key", F.col("rep").alias("rep2"), F.col("n").alias("n2"), F.col("component").alias("other"))
     pairs = mixed.drop("low", "high").join(rest, "key").where("component <> other and n * 100 >= 80 * n2 and n2 * 100 >= 80 * n")
     found = linked(pairs.select(F.least("rep", "rep2").alias("a"), F.greatest("rep", "rep2").alias("b")), shared, docs, scratch, light)
+    scratch.drop(lists, shared)
     return found if links is None else links.union(found)
 
 
@@ -180,11 +185,13 @@ def linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, scratch: Scrat
         "least", F.ceil(F.lit(PERCENT) * (F.col("a_n") + F.col("b_n")) / (100 + PERCENT)))
     near = both.where(f"least(a_n, b_n) <= {2 * light} or size(a_keys) - met <= a_n - least or size(b_keys) - met <= b_n - least")
     near = scratch.save(near.select("a", "b"))
-    ids = scratch.save(near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    ids = near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = scratch.save(shingle_sets(docs.join(ids, "doc_id")))
     one, two = (sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"{x}_set")) for x in "ab")
     both = near.join(one, "a").join(two, "b").withColumn("same", F.size(F.array_intersect("a_set", "b_set")))
-    return scratch.save(both.where(f"100 * same >= {PERCENT} * (size(a_set) + size(b_set) - same)").select("a", "b"))
+    found = scratch.save(both.where(f"100 * same >= {PERCENT} * (size(a_set) + size(b_set) - same)").select("a", "b"))
+    scratch.drop(near, sets)
+    return found
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
