@@ -129,12 +129,14 @@ def similar_components(docs: DataFrame) -> DataFrame:
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingle_set(t) for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n": [len(s) for s in sets],
-                                "set_key": [xxh3_128_digest(s.tobytes()) for s in sets], "keys": [join_keys(s, *shared.value) for s in sets]})
+            keys = [join_keys(s, *shared.value) for s in sets]
+            last = np.array([k[-1] if len(k) else 0 for k in keys], np.int64).view(np.uint64)
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n": [len(s) for s in sets], "late": np.isin(last, shared.value[0]),
+                                "set_key": [xxh3_128_digest(s.tobytes()) for s in sets], "keys": keys})
 
-    rows = scratch.save(docs.mapInPandas(describe, "doc_id long, n long, set_key binary, keys array<long>"))
+    rows = scratch.save(docs.mapInPandas(describe, "doc_id long, n long, late boolean, set_key binary, keys array<long>"))
     classes = scratch.save(rows.where("n > 0 and doc_id is not null").groupBy("set_key").agg(
-        F.min("doc_id").alias("rep"), F.first("n").alias("n"), F.first("keys").alias("keys")))
+        F.min("doc_id").alias("rep"), *[F.first(c).alias(c) for c in ("n", "late", "keys")]))
     links = similar_classes(classes, docs, scratch, light)
     groups = classes.select("set_key", "rep").join(components(links, scratch).withColumnRenamed("id", "rep"), "rep", "left").select(
         "set_key", F.coalesce("component", "rep").alias("component"))
@@ -147,7 +149,7 @@ def similar_classes(classes: DataFrame, docs: DataFrame, scratch: Scratch, light
     entries = classes.select("rep", "n", F.explode("keys").alias("key"))
     used = entries.groupBy("key").agg(F.count("*").alias("size")).where("size > 1").select("key")
     lists = scratch.save(entries.join(used, "key"))
-    shared = scratch.save(classes.select("rep", "n", "keys").join(lists.select("rep").distinct(), "rep"))
+    shared = scratch.save(classes.select("rep", "n", "late", "keys").join(lists.select("rep").distinct(), "rep"))
     links = None
     placed = lists.withColumn("component", F.col("rep"))
     for turn, count in enumerate(HUBS):
@@ -176,14 +178,15 @@ def linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, scratch: Scrat
 
     First shingles come first: of the two sets, the one whose first few end
     earlier in the order lacks partners for those that the other's first few
-    don't have.  Pairs that lack too many either way can't link.  Only the texts
+    don't have.  A pair that lacks too many can't link.  Only the texts
     of the others are read again for their whole sets.
     """
-    one, two = (classes.select(F.col("rep").alias(x), F.col("n").alias(f"{x}_n"), F.col("keys").alias(f"{x}_keys")) for x in "ab")
+    one, two = (classes.select(F.col("rep").alias(x), F.col("n").alias(f"{x}_n"), F.col("keys").alias(f"{x}_keys"),
+                                 F.struct("late", F.try_element_at("keys", F.lit(-1)).bitwiseXOR(F.lit(-(1 << 63)))).alias(f"{x}_end")) for x in "ab")
     both = pairs.distinct().join(one, "a").join(two, "b").where("a_n * 100 >= 80 * b_n and b_n * 100 >= 80 * a_n")
     both = both.withColumn("met", F.size(F.array_intersect("a_keys", "b_keys"))).withColumn(
         "least", F.ceil(F.lit(PERCENT) * (F.col("a_n") + F.col("b_n")) / (100 + PERCENT)))
-    near = both.where(f"least(a_n, b_n) <= {2 * light} or size(a_keys) - met <= a_n - least or size(b_keys) - met <= b_n - least")
+    near = both.where(f"least(a_n, b_n) <= {2 * light} or if(a_end <= b_end, size(a_keys) - met <= a_n - least, size(b_keys) - met <= b_n - least)")
     near = scratch.save(near.select("a", "b"))
     ids = near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = scratch.save(shingle_sets(docs.join(ids, "doc_id")))
