@@ -114,6 +114,19 @@ def test_secrets_are_found_in_every_layer(spark):
     assert clean[2] is None and clean[3] == "" and "hunter22" not in clean[1] and inner[:10] not in clean[1]
 
 
+def test_every_copy_of_an_encoded_secret_is_found():
+    """The credential is made up."""
+    import base64
+
+    inner = base64.b64encode(b'token = "abcdef123"').decode()
+    body = f"first {inner} then\n{inner} end"
+    places = [i for i in range(len(body)) if body.startswith(inner, i)]
+    assert secrets.hidden_secrets(body) == [(i, i + len(inner), "assign") for i in places] and len(places) == 2
+    assert secrets.redacted(body, "*") == "first * then\n* end"
+    escaped = f"{inner}%20%{ord(inner[0]):x}{inner[1:]}"
+    assert secrets.redacted(escaped, "*") == "*"
+
+
 def test_packing_places_every_id_once(docs):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rows = packing.pack(docs, packing.byte_tokenizer()).collect()

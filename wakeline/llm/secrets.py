@@ -3,8 +3,8 @@
 A worklist holds layers of text, beginning with the document itself.  Each
 layer is searched for secrets and for encoded passages (percent escapes,
 ``\\u`` and ``&#`` escapes, base64, and zlib or gzip data inside base64).
-A decoded passage joins the worklist as a new layer unless its text has been
-seen before in the document, which ends cycles.  Every layer remembers which
+A decoded passage joins the worklist as a new layer unless the same stretch of
+the document has given that text before, which ends cycles.  Every layer remembers which
 stretch of the document it came from, so a secret found at any depth is
 reported at that stretch; secrets of the document itself keep their own span.
 """
@@ -92,18 +92,39 @@ def layers(text: str) -> Iterator[tuple[int, int, str]]:
             yield m.start(), m.end(), inner
 
 
-def hidden_secrets(text: str) -> list[Span]:
-    """Secrets inside encoded passages, at the stretch of ``text`` that holds them."""
+def encoded_secrets(text: str) -> set[Span]:
+    """Secrets of all layers below ``text``, each at the stretch of ``text`` through which it was reached."""
     found: set[Span] = set()
-    seen = {text}
-    work = [(a, b, inner) for a, b, inner in layers(text)]
+    seen: set[tuple[int, int, str]] = set()
+    work = list(layers(text))
     while work:
-        start, end, layer = work.pop()
-        if layer in seen:
+        start, end, layer = passage = work.pop()
+        if passage in seen:
             continue
-        seen.add(layer)
+        seen.add(passage)
         found.update((start, end, kind) for _, _, kind in plain_secrets(layer))
         work += [(start, end, inner) for _, _, inner in layers(layer)]
+    return found
+
+
+def hidden_secrets(text: str) -> list[Span]:
+    """Secrets inside encoded passages, at the stretch of ``text`` that holds them.
+
+    Where a stretch lies within another one, the outer one counts only if it
+    still holds a secret of the kind without the inner ones.
+    """
+    order = sorted(encoded_secrets(text), key=lambda s: (s[0], -s[1]))
+    found = []
+    for i, (start, end, kind) in enumerate(order):
+        rest, done, j = [], start, i + 1
+        while j < len(order) and order[j][0] < end:
+            a, b, inner = order[j]
+            if inner == kind and b - a < end - start and a >= done:
+                rest.append(text[done:a])
+                done = b
+            j += 1
+        if not rest or any(k == kind for *_, k in encoded_secrets(" ".join([*rest, text[done:end]]))):
+            found.append((start, end, kind))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
