@@ -57,6 +57,17 @@ def test_jaccard_join_matches_brute_force(docs):
     assert got == brute_components(enumerate(TEXTS))
 
 
+def test_short_texts_with_a_word_appended_link(spark):
+    pairs = [(text(100 + n, n), text(100 + n, n + 1)) for n in range(9, 17)]
+    for one, two in (map(shingles.shingle_set, pair) for pair in pairs):
+        common = np.union1d(one, two)
+        for light in range(1, 13):
+            assert np.intersect1d(shingles.join_keys(one, common, light), shingles.join_keys(two, common, light)).size, (len(one), light)
+    rows = [*enumerate(t for pair in pairs for t in pair)]
+    got = shingles.similar_components(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == brute_components(rows)
+
+
 def test_near_duplicates_keep_one_each(docs):
     kept = shingles.near_duplicates_dropped(docs)
     want = {group for _, group in brute_components(enumerate(TEXTS)).values()}

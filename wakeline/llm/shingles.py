@@ -82,8 +82,7 @@ def join_keys(shingles: np.ndarray, common: np.ndarray, light: int) -> np.ndarra
             for c in subset_sizes(n, light) if c for part in combinations(shingles, c)]
     if n > light:
         late = common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] == shingles if len(common) else np.zeros(n, bool)
-        keys += [*shingles[~late][:first_count(n)]]
-        keys += [*shingles[late][:first_count(n) - len(keys)]] if len(keys) < first_count(n) else []
+        keys += [*np.concatenate([shingles[~late], shingles[late]])[:first_count(n)]]
     return np.array(keys, np.uint64).view(np.int64)
 
 
