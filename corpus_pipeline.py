@@ -6,14 +6,18 @@ Each stage gets what the one before kept, as a Parquet table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wakeline.llm import decontaminate, language, packing, secrets, shingles
 from wakeline.llm.common import Scratch, table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; texts without letters go."""
-    found = language.identify(docs, language.fit(docs))
+    """Documents whose language can be told; texts without letters go, and only those if no row names its language."""
+    model = language.fit(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, model)
     return found.where("lang_pred <> 'und'").select(*docs.columns)
 
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from wakeline.llm import decontaminate, language, mixing, packing, repeats, secrets, shingles, sitetree, suffixes, toxicity, vectors
 
 WORDS = "stone river light under garden window silver morning paper yellow travel winter".split()
@@ -172,6 +173,12 @@ def test_languages(spark):
     assert {r["lang_pred"] for r in language.identify(tried, None).collect()} == {"und"}
 
 
+def test_texts_stay_when_no_language_is_known(spark):
+    rows = [(1, "the cat", None), (2, "ж", None), (3, "12 !", None), (4, None, None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 2]
+
+
 def test_toxic_texts_score_higher(spark):
     rows = [(text(i, 30) + (" vile, nasty" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(200)] + [(None, 1), ("x", None)]
     model = toxicity.fit(spark.createDataFrame(rows, "text string, toxic int"))
