@@ -139,6 +139,31 @@ def test_every_copy_of_an_encoded_secret_is_found():
     assert secrets.redacted(escaped, "*") == "*"
 
 
+def test_base64_is_read_across_lines_after_names_and_to_its_end(monkeypatch):
+    """The credentials are made up."""
+    import base64
+    import gzip
+    import zlib
+
+    secret = b'token = "abcdef123"'
+    noise = random.Random(3).randbytes(300).hex(" ").encode()
+    for data in (noise[:50] + secret + noise[:90], zlib.compress(noise + secret), gzip.compress(noise + secret)):
+        for width in (64, 76):
+            coded = base64.b64encode(data).decode()
+            wrapped = "\n".join(coded[i:i + width] for i in range(0, len(coded), width))
+            assert secrets.redacted(f"see:\n{wrapped}\n\nend", "*") == "see:\n*\n\nend"
+    for data in (secret, zlib.compress(secret)):
+        coded = base64.urlsafe_b64encode(data).decode()
+        for before in ("/cb/", "key_", "a-", "/some/path/"):
+            assert secrets.redacted(f"x {before}{coded} y", "*") == f"x {before}* y"
+    monkeypatch.setattr(secrets, "PIECE", 1000)
+    monkeypatch.setattr(secrets, "OVERLAP", 100)
+    inner = base64.b64encode(zlib.compress(noise * 2 + random.Random(4).randbytes(3000).hex().encode("utf-16") + secret))
+    for data in (b". " * 490 + secret + b" ." * 2000, b". " * 3000 + secret, b". " * 300 + inner + b" ."):
+        coded = base64.b64encode(zlib.compress(data)).decode()
+        assert secrets.redacted(f"x {coded} y", "*") == "x * y"
+
+
 def test_packing_places_every_id_once(docs):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rows = packing.pack(docs, packing.byte_tokenizer()).collect()

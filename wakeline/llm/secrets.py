@@ -12,17 +12,20 @@ reported at that stretch; secrets of the document itself keep their own span.
 from __future__ import annotations
 
 import base64
-import binascii
+import codecs
 import hashlib
 import html
 import re
+import string
 import urllib.parse
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from wakeline.llm.common import extended, table
 
@@ -35,8 +38,12 @@ KEY_WORDS = ("passw", "secret", "token", "api")
 PERCENT = re.compile(r"(?:[\w.~+/=:&?-]*%[0-9A-Fa-f]{2})+[\w.~+/=:&?-]*", re.A)
 ESCAPED = re.compile(r"(?:[!-~]*?(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#x?[0-9A-Fa-f]+;))+[!-~]*")
 UNIT = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-INFLATED_LIMIT = 1 << 26
+BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]+)*={0,2}")
+PACKED = re.compile(r"(?:^|(?<=[\s+/_-]))(?=H4sI|e[A-P])")
+READABLE = re.compile(rb"(?:[\t\n\r -~]|[\xc2-\xdf][\x80-\xbf]|[\xe0-\xef][\x80-\xbf]{2}|[\xf0-\xf4][\x80-\xbf]{3}){12,}")
+OPEN_END = string.ascii_letters + string.digits + "+/_-=%\r\n"
+PIECE = 1 << 24
+OVERLAP = 1 << 16
 
 Span = tuple[int, int, str]
 
@@ -53,26 +60,60 @@ def plain_secrets(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
-def inflated(data: bytes) -> bytes:
-    """The unpacked bytes if ``data`` is zlib or gzip, else ``data``; nothing beyond 64 MB expansion."""
-    if data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0):
+def unpacked(data: bytes) -> Iterator[tuple[str, int]]:
+    """Text of zlib or gzip ``data`` in pieces, with the number of bytes not yet used.
+
+    Pieces overlap, so that a secret across a cut is whole in one of them.  A
+    compressed passage that is still open at a cut begins the next piece.
+    """
+    engine, decoder, kept = zlib.decompressobj(wbits=47), codecs.getincrementaldecoder("utf-8")("replace"), ""
+    while not engine.eof:
         try:
-            return zlib.decompressobj(wbits=47).decompress(data, INFLATED_LIMIT)
+            out = engine.decompress(data, PIECE)
         except zlib.error:
-            return data
-    return data
-
-
-def from_base64(word: str) -> str | None:
-    """The text that ``word`` encodes; None if that isn't readable text."""
-    body = word.rstrip("=").replace("-", "+").replace("_", "/")
-    if len(body) % 4 == 1:
-        return None
-    try:
-        text = inflated(base64.b64decode(body + "=" * (-len(body) % 4))).decode("utf-8")
-    except (binascii.Error, UnicodeDecodeError):
-        return None
-    return text if all(c.isprintable() or c in "\r\n\t" for c in text) else None
+            return
+        if not out:
+            return
+        data = engine.unconsumed_tail
+        piece = kept + decoder.decode(out)
+        yield piece, len(engine.unused_data)
+        cut = max(0, len(piece) - OVERLAP)
+        inner = PACKED.search(piece, len(piece.rstrip(OPEN_END)))
+        kept = piece[min(cut, inner.start()) if inner else cut:]
+
+
+def from_base64(run: str) -> Iterator[tuple[int, int, str]]:
+    """Readable passages in a run of base64 characters, which may be wrapped: start, end and text.
+
+    Base64 may follow a path or a name without a break, so each of the four ways to
+    group the characters is tried.  Compressed data is looked for after every break.
+    """
+    places = [i for i, c in enumerate(run) if c not in " \t\r\n="] if "\n" in run else range(len(run.rstrip("=")))
+    body = "".join(run.split()).rstrip("=").replace("-", "+").replace("_", "/")
+
+    def stretch(first: int, last: int) -> tuple[int, int]:
+        return places[first], len(run) if last >= len(body) else places[last - 1] + 1
+
+    ways = []
+    for shift in range(4):
+        part = body[shift:len(body) - ((len(body) - shift) % 4 == 1)]
+        data = base64.b64decode(part + "=" * (-len(part) % 4))
+        ways.append(data)
+        for m in READABLE.finditer(data):
+            first, last = shift + m.start() * 4 // 3, shift - (-m.end() * 4 // 3)
+            group = shift - (-m.start() // 3) * 4
+            if group > first and body[group - 1] in "+/":
+                first = group
+            yield *stretch(first, last), m[0].decode("utf-8", "replace")
+    for m in PACKED.finditer(run):
+        first = bisect_left(places, m.start())
+        data = ways[first % 4][first // 4 * 3:]
+        if data[:2] == b"\x1f\x8b" or int.from_bytes(data[:2], "big") % 31 == 0:
+            unused = 0
+            for _, unused in unpacked(data):
+                pass
+            span = stretch(first, first - (-(len(data) - unused) * 4 // 3))
+            yield from ((*span, piece) for piece, _ in unpacked(data))
 
 
 def unescaped(word: str) -> str:
@@ -88,22 +129,27 @@ def layers(text: str) -> Iterator[tuple[int, int, str]]:
         for m in ESCAPED.finditer(text):
             yield m.start(), m.end(), unescaped(m[0])
     for m in BASE64.finditer(text):
-        if (inner := from_base64(m[0])) is not None:
-            yield m.start(), m.end(), inner
+        for start, end, inner in from_base64(m[0]):
+            yield m.start() + start, m.start() + end, inner
 
 
 def encoded_secrets(text: str) -> set[Span]:
     """Secrets of all layers below ``text``, each at the stretch of ``text`` through which it was reached."""
     found: set[Span] = set()
-    seen: set[tuple[int, int, str]] = set()
-    work = list(layers(text))
+    seen: set[tuple[int, int, bytes]] = set()
+    work = [(None, layers(text))]
     while work:
-        start, end, layer = passage = work.pop()
-        if passage in seen:
+        place, inner = work[-1]
+        start, end, layer = next(inner, (0, 0, None))
+        if layer is None:
+            work.pop()
             continue
-        seen.add(passage)
-        found.update((start, end, kind) for _, _, kind in plain_secrets(layer))
-        work += [(start, end, inner) for _, _, inner in layers(layer)]
+        start, end = place or (start, end)
+        passage = start, end, xxh3_128_digest(layer.encode("utf-8", "replace"))
+        if passage not in seen:
+            seen.add(passage)
+            found.update((start, end, kind) for _, _, kind in plain_secrets(layer))
+            work.append(((start, end), layers(layer)))
     return found
 
 
