@@ -132,12 +132,14 @@ def site_branches(pages: DataFrame) -> DataFrame:
 
     ``pages`` has ``host`` and ``html``.  A branch's importance is the larger of the
     entropies of its presentation and of its content, each as a share of the most that
-    its number of pages allows.  Fewer than eight pages show nothing.
+    its number of pages allows.  Fewer than eight pages show nothing.  Pages of a host
+    with the same text outside the furniture count once, so that copies of an article
+    don't pass for furniture.
     """
 
     def observe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            seen = []
+            rows = []
             for host, page in zip(batch["host"], batch["html"], strict=True):
                 blocks, styles = read_page(page)
                 texts: dict[str, list[str]] = {}
@@ -145,13 +147,17 @@ def site_branches(pages: DataFrame) -> DataFrame:
                     if not b.main:
                         for path in b.above:
                             texts.setdefault(path, []).append(b.text)
-                seen += [(host, number(path), number("\n".join(parts)), True) for path, parts in texts.items()]
-                seen += [(host, number(path), number(style), False) for path, style in styles if path in texts]
-            found = pd.DataFrame(seen, columns=["host", "branch", "seen", "content"])
-            yield found.groupby(["host", "branch", "seen", "content"], as_index=False).size().rename(columns={"size": "n"})
-
-    counts = pages.where("host is not null").select("host", "html").mapInPandas(observe, "host string, branch long, seen long, content boolean, n long")
-    counts = counts.groupBy("host", "branch", "content", "seen").agg(F.sum("n").alias("n"))
+                seen = [(number(path), number("\n".join(parts)), True) for path, parts in texts.items()]
+                seen += [(number(path), number(style), False) for path, style in styles if path in texts]
+                if seen:
+                    rows.append((host, number("\n".join(b.text for b in blocks if not b.furniture)), *map(list, zip(*seen, strict=True))))
+            yield pd.DataFrame(rows, columns=["host", "page", "branch", "seen", "content"])
+
+    found = pages.where("host is not null").select("host", "html").mapInPandas(
+        observe, "host string, page long, branch array<long>, seen array<long>, content array<boolean>")
+    distinct = found.groupBy("host", "page").agg(F.min(F.struct("branch", "seen", "content")).alias("one"))
+    counts = distinct.select("host", F.inline(F.arrays_zip("one.branch", "one.seen", "one.content")).alias("branch", "seen", "content"))
+    counts = counts.groupBy("host", "branch", "content", "seen").agg(F.count("*").alias("n"))
     n = F.sum("n")
     entropy = 1 - F.sum(F.col("n") * F.log("n")) / (n * F.log(n))
     nodes = counts.groupBy("host", "branch", "content").agg(n.alias("pages"), F.when(n > 1, entropy).otherwise(1.0).alias("importance"))
@@ -160,12 +166,16 @@ def site_branches(pages: DataFrame) -> DataFrame:
 
 
 def main_text(page: str | None, dull: set[int]) -> str:
-    """The article's blocks, two line ends between them; the whole page's if no element marks an article."""
+    """The article's blocks, two line ends between them; the whole page's if no element marks an article.
+
+    Blocks in ``dull`` branches go, but a branch that holds all the text is never dull.
+    """
     blocks = [b for b in read_page(page)[0] if not b.furniture]
     if any(b.main for b in blocks):
         blocks = [b for b in blocks if b.main]
-    elif dull:
-        blocks = [b for b in blocks if dull.isdisjoint(map(number, b.above))]
+    elif dull and blocks:
+        whole = set(blocks[0].above).intersection(*(b.above for b in blocks))
+        blocks = [b for b in blocks if dull.isdisjoint(number(path) for path in b.above if path not in whole)]
     return "\n\n".join(b.text for b in blocks)
 
 
