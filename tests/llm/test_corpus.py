@@ -244,6 +244,13 @@ def test_slogans_of_a_site_go(spark):
     assert sorted(r["text"] for r in got) == sorted(text(i, 9) for i in range(20))
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_notices_inside_the_main_part_go(spark, tag):
+    rows = [(f"http://n.example/{i}", f"<{tag}><div><p>{text(i, 9)}</p></div><section>Read our notice</section></{tag}>") for i in range(20)]
+    got = sitetree.extract_text(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert sorted(r["text"] for r in got) == sorted(text(i, 9) for i in range(20))
+
+
 def test_copies_of_an_article_stay(spark):
     texts = [text(1, 30)] * 200 + [text(i, 30) for i in range(2, 12)]
     rows = [(f"http://c.example/{i}", f"<body><div><p>{t}</p></div><center>Our slogan</center></body>") for i, t in enumerate(texts)]

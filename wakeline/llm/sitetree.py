@@ -144,9 +144,8 @@ def site_branches(pages: DataFrame) -> DataFrame:
                 blocks, styles = read_page(page)
                 texts: dict[str, list[str]] = {}
                 for b in blocks:
-                    if not b.main:
-                        for path in b.above:
-                            texts.setdefault(path, []).append(b.text)
+                    for path in b.above:
+                        texts.setdefault(path, []).append(b.text)
                 seen = [(number(path), number("\n".join(parts)), True) for path, parts in texts.items()]
                 seen += [(number(path), number(style), False) for path, style in styles if path in texts]
                 if seen:
@@ -173,7 +172,7 @@ def main_text(page: str | None, dull: set[int]) -> str:
     blocks = [b for b in read_page(page)[0] if not b.furniture]
     if any(b.main for b in blocks):
         blocks = [b for b in blocks if b.main]
-    elif dull and blocks:
+    if dull and blocks:
         whole = set(blocks[0].above).intersection(*(b.above for b in blocks))
         blocks = [b for b in blocks if dull.isdisjoint(number(path) for path in b.above if path not in whole)]
     return "\n\n".join(b.text for b in blocks)
