@@ -111,6 +111,16 @@ def test_vectors_match_brute_force(spark):
     assert next(r["component_id"] for r in got if r["vec_id"] == 204) == 0
 
 
+def test_vectors_of_every_length_link(spark):
+    pick = np.random.default_rng(2)
+    rows = []
+    for size, count in ((16, 160), (24, 120)):
+        base = pick.normal(size=(40, size))
+        rows += [(len(rows) + i, (base[i % 40] + 0.02 * pick.normal(size=size)).tolist(), 1) for i in range(count)]
+    got = {r["vec_id"]: r["n_links"] for r in vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()}
+    assert sum(got[i] for i in range(160)) >= 0.9 * 160 * 3 and sum(got[i] for i in range(160, 280)) >= 0.9 * 120 * 2
+
+
 def test_secrets_are_found_in_every_layer(spark):
     """The credentials are made up."""
     import base64

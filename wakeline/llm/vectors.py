@@ -65,7 +65,7 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
 
     Vectors link when labels are equal and the cosine reaches ``cosine``.  Rows
     without a label, or whose vector is null, zero or not finite, link with
-    nothing, as do vectors of another length than most, unless they are equal.
+    nothing.  Only vectors of one length are compared; each length has its own codes.
     Equal vectors of one label are compared once and count as often as they occur.
     """
     scratch = Scratch(vectors.sparkSession)
@@ -85,22 +85,23 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
 def linked_in_blocks(classes: DataFrame, cosine: float) -> DataFrame:
     """For each class, rows with the number ``n`` of vectors linked (``other`` null), and links that span its group."""
     spark = classes.sparkSession
-    sizes = classes.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    size = sizes["size"] if sizes else 1
-    classes = classes.where(F.size("embedding") == size)
-    sample = classes.orderBy("k1").limit(SAMPLE).select("embedding").toPandas()["embedding"]
-    learned = spark.sparkContext.broadcast(learn_rotation(normalised(sample)) if len(sample) else None)
+    sizes = [r["size"] for r in classes.select(F.size("embedding").alias("size")).distinct().collect()]
+    learned = {}
+    for size in sizes:
+        sample = classes.where(F.size("embedding") == size).orderBy("k1").limit(SAMPLE).select("embedding").toPandas()["embedding"]
+        learned[size] = learn_rotation(normalised(sample))
+    shared = spark.sparkContext.broadcast(learned)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if len(batch):
-                buckets = stretches(codes(normalised(batch["embedding"]), *learned.value))
-                yield batch.assign(buckets=list(buckets.astype(np.int64)))
+            for size, part in batch.groupby(batch["embedding"].map(len)):
+                buckets = stretches(codes(normalised(part["embedding"]), *shared.value[size]))
+                yield part.assign(buckets=list(buckets.astype(np.int64)))
 
     placed = classes.select("rep", "copies", "label", "embedding").mapInPandas(
         place, "rep long, copies long, label long, embedding array<double>, buckets array<long>")
-    entries = placed.select("*", F.posexplode("buckets").alias("table", "bucket"))
-    keys = ["label", "table", "bucket"]
+    entries = placed.select("*", F.size("embedding").alias("size"), F.posexplode("buckets").alias("table", "bucket"))
+    keys = ["label", "size", "table", "bucket"]
     crowds = entries.groupBy(*keys).count().where("count > 1").withColumn("blocks", F.ceil(F.col("count") / BLOCK).cast("int")).drop("count")
     own = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
     pairs = entries.join(crowds, keys).withColumn("own", own).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
