@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
@@ -43,6 +43,20 @@ class Scratch:
             path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def numbered(rows: DataFrame, scratch: Scratch, group: str, *order: str) -> DataFrame:
+    """Adds ``rank``, each row's place (from 0) in its group, and ``size``, the group's number of rows.
+
+    Rows are dealt by ranges of the whole order and numbered inside each range, so a
+    group of any size is spread over many tasks; only the ranges' row counts are summed up.
+    """
+    place = scratch.save(rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order).withColumn("place", F.monotonically_increasing_id()))
+    part = F.shiftright("place", 33).alias("part")
+    runs = place.groupBy(group, part).agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    whole = Window.partitionBy(group)
+    runs = runs.select(group, "part", (F.sum("n").over(whole.orderBy("part")) - F.col("n") - F.col("first")).alias("shift"), F.sum("n").over(whole).alias("size"))
+    return place.withColumn("part", part).join(runs, [group, "part"]).select(*rows.columns, (F.col("place") + F.col("shift")).alias("rank"), "size")
+
+
 def extended(df: DataFrame, **types: str) -> StructType:
     """The schema of ``df`` with further columns, given by name and type."""
     return StructType([*df.schema, *[StructField(name, DataType.fromDDL(kind)) for name, kind in types.items()]])
