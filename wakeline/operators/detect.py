@@ -26,7 +26,7 @@ from wakeline.functions.numbers import round_half_even
 from wakeline.functions.scoring import confidence_score
 from wakeline.functions.text import display_name, null_flags, turn_label
 from wakeline.operators.tracks import with_previous
-from wakeline.sources.pings import BUCKET, header_of, quoted
+from wakeline.sources.pings import REPORT, header_of, quoted, report_key
 
 EVENT_SCHEMA = T.StructType(
     [
@@ -172,16 +172,15 @@ def course_changes(pings: DataFrame, settings: DetectionSettings = DEFAULT_SETTI
 def event_id(row_key: Column, event_type: Column, digits: int) -> Column:
     """'EVT-' and upper-case hex digits of an md5 over the ping and type.
 
-    Repeatable across runs; prepared pings are distinct, so ids are unique
-    up to the hash (96 bits by default).
+    Repeatable across runs; each distinct raw report is one ping, so ids are
+    unique up to the hash.
     """
     return F.concat(F.lit("EVT-"), F.upper(F.substring(F.md5(F.concat_ws("|", row_key, event_type)), 1, digits)))
 
 
 def ping_key(pings: DataFrame, exclude: tuple[str, ...] = ()) -> Column:
-    """Text that identifies a prepared ping by all of its columns."""
-    cols = [quoted(c) for c in pings.columns if c != BUCKET and c not in exclude]
-    return F.to_json(F.struct(*cols))
+    """Digest that identifies a prepared ping: that of its raw report, else of its own columns."""
+    return F.col(REPORT) if REPORT in pings.columns else report_key(pings.drop(*exclude))
 
 
 def detect_events(

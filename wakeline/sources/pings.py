@@ -24,6 +24,10 @@ from wakeline.functions.times import parse_report_time
 PING_FIELDS = ("mmsi", "ts", "lat", "lon", "sog", "cog", "vessel_name", "destination", "eta", "nav_status")
 # Internal column: time bucket used to spread one vessel's track over tasks.
 BUCKET = "track_bucket"
+# Internal column: digest of the whole raw report, which tells apart reports
+# that differ only in how a value was written.
+REPORT = "report_key"
+INTERNAL = (BUCKET, REPORT)
 # Buckets of pings without a time sort after every real bucket.  Such pings
 # are ordered by speed first, so they are split by whole knots of speed
 # (null speed last) and stay in track order across their buckets.
@@ -74,7 +78,6 @@ def prepare_pings(
     raw: DataFrame,
     settings: DetectionSettings = DEFAULT_SETTINGS,
     aliases: dict[str, tuple[str, ...]] = FIELD_ALIASES,
-    keep_bucket: bool = True,
 ) -> DataFrame:
     """Typed, de-duplicated pings.
 
@@ -86,6 +89,8 @@ def prepare_pings(
     * Every other input column follows, unchanged, in input order.
     * Real timestamps are taken as they are, so prepared pings stay the same
       when they are prepared again.
+    * Two internal columns come last: the track bucket and the digest of the
+      raw report, by which events and incremental batches know a report.
 
     The de-duplication shuffle is hash-partitioned on (id, time bucket), the
     same key the track windows use, so detection downstream reuses it instead
@@ -95,7 +100,8 @@ def prepare_pings(
     binding = bind_columns(raw.columns, aliases)
     require_fields(binding, aliases)
     used = {v for v in binding.values() if v is not None}
-    passthrough = [c for c in raw.columns if c not in used and c != BUCKET]
+    passthrough = [c for c in raw.columns if c not in used and c not in INTERNAL]
+    report = F.col(REPORT) if REPORT in raw.columns else report_key(raw)
 
     ts_src = binding["ts"]
     sog_src = binding["sog"]
@@ -123,14 +129,17 @@ def prepare_pings(
         c = quoted(src).cast("string") if src else F.lit(None).cast("string")
         cols.append(c.alias(fld, metadata=meta(fld)))
     cols += [quoted(c) for c in passthrough]
-    if keep_bucket:
-        cols.append(F.col(BUCKET))
-    return staged.select(*cols)
+    return staged.select(*cols, F.col(BUCKET), report.alias(REPORT))
+
+
+def report_key(rows: DataFrame) -> Column:
+    """Digest over all columns of a report, nulls told apart from empty texts."""
+    return F.md5(F.to_json(F.struct(*[quoted(c) for c in rows.columns if c not in INTERNAL])))
 
 
 def without_internal(pings: DataFrame) -> DataFrame:
-    """Prepared pings as users see them (the track bucket dropped)."""
-    return pings.drop(BUCKET) if BUCKET in pings.columns else pings
+    """Prepared pings as users see them."""
+    return pings.drop(*INTERNAL)
 
 
 def with_bucket(pings: DataFrame, settings: DetectionSettings = DEFAULT_SETTINGS) -> DataFrame:
