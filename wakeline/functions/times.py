@@ -24,6 +24,12 @@ def parse_report_time(text: Column, layouts=TIME_LAYOUTS) -> Column:
     return F.coalesce(*[F.try_to_timestamp(t, F.lit(p)) for p in layouts])
 
 
+def parse_any_time(text: Column) -> Column:
+    """A report time in one of the known layouts, or in ISO form with a closing ``Z``."""
+    t = strip_space(text)
+    return F.coalesce(parse_report_time(t), F.when(t.endswith("Z"), t.try_cast("timestamp")))
+
+
 def utc_minute(ts: Column) -> Column:
     return F.date_trunc("minute", ts)
 

@@ -25,7 +25,7 @@ from wakeline.functions.geo import bearing_change, compass_point, region_name, t
 from wakeline.functions.numbers import round_half_even
 from wakeline.functions.scoring import confidence_score
 from wakeline.functions.text import display_name, null_flags, turn_label
-from wakeline.operators.tracks import with_previous
+from wakeline.operators.tracks import with_previous, with_recent
 from wakeline.sources.pings import REPORT, header_of, quoted, report_key
 
 EVENT_SCHEMA = T.StructType(
@@ -77,11 +77,19 @@ def is_departure(settings: DetectionSettings = DEFAULT_SETTINGS) -> Column:
 
 
 def is_anchoring(settings: DetectionSettings = DEFAULT_SETTINGS, sustained: bool = False) -> Column:
+    if settings.stopped_min_rows != 2:
+        speed = F.col("recent_greatest" if sustained else "recent_least")
+        return _true((F.col("recent_known") == settings.stopped_min_rows) & (speed <= settings.anchoring_speed_max))
     s, p = F.col("sog"), F.col("prev_sog")
     pick = F.greatest if sustained else F.least
     return _true(s.isNotNull() & p.isNotNull() & (pick(s, p) <= settings.anchoring_speed_max))
 
 
+def _with_recent_speeds(pings: DataFrame, settings: DetectionSettings) -> DataFrame:
+    """Pings with what ``is_anchoring`` reads; the usual two speeds come with the previous ping."""
+    return pings if settings.stopped_min_rows == 2 else with_recent(pings, "sog", settings.stopped_min_rows, settings)
+
+
 def turn_size() -> Column:
     return bearing_change(F.col("prev_cog"), F.col("cog"))
 
@@ -117,8 +125,11 @@ def detect_departures(pings: DataFrame, settings: DetectionSettings = DEFAULT_SE
 def detect_anchoring(
     pings: DataFrame, settings: DetectionSettings = DEFAULT_SETTINGS, sustained: bool = False
 ) -> DataFrame:
-    """Pings where the lower (``sustained``: higher) of the last two speeds is <= 0.5."""
-    return _speed_rows(pings, is_anchoring(settings, sustained), "ANCHORING", settings)
+    """Pings where the lower (``sustained``: higher) of the last speeds is <= 0.5.
+
+    ``settings.stopped_min_rows`` says how many speeds count, two by default; all must be known.
+    """
+    return _speed_rows(_with_recent_speeds(pings, settings), is_anchoring(settings, sustained), "ANCHORING", settings)
 
 
 def _turn_columns() -> list[Column]:
@@ -206,7 +217,7 @@ def detect_events(
         (header_of(pings, "ts"), F.col("ts")),
         (header_of(pings, "cog"), F.col("cog")),
     )
-    t = with_previous(pings.select("*", key.alias("__key")), ("sog", "cog"), settings)
+    t = with_previous(_with_recent_speeds(pings, settings).select("*", key.alias("__key")), ("sog", "cog"), settings)
     arr, dep, anc, dev = is_arrival(settings), is_departure(settings), is_anchoring(settings), is_deviation(settings)
     hits = t.where(arr | dep | anc | dev).select(
         "*",

@@ -123,3 +123,21 @@ def running_sum(
     offsets = totals.select(key, "__blk", F.coalesce(F.sum("__tot").over(prior), F.lit(0)).alias("__off"))
     out = local.join(offsets.hint("shuffle_hash"), [key, "__blk"], "left")
     return out.withColumn(name, F.col("__off") + F.col("__loc")).drop("__blk", "__val", "__loc", "__off")
+
+
+def with_adjacent(
+    df: DataFrame, key: str, bucket: Column, order: Column, value: Column, name: str, forward: bool = False
+) -> DataFrame:
+    """Add ``name``: the struct ``value`` of the preceding row of the key (``forward``: of the following one), else null.
+
+    ``order`` is one comparable column, usually a struct, and ``bucket`` must be
+    non-decreasing along it.  Rows are only sorted inside buckets; at a bucket's
+    edge the value comes from the nearest bucket that has rows.
+    """
+    step, edge = (F.lead, F.min_by) if forward else (F.lag, F.max_by)
+    b = df.withColumn("__bkt", bucket).withColumn("__order", order).withColumn("__value", value)
+    edges = b.groupBy(key, "__bkt").agg(edge("__value", "__order").alias("__edge"))
+    carried = edges.select(key, "__bkt", step("__edge").over(Window.partitionBy(key).orderBy("__bkt")).alias("__carried"))
+    inside = step("__value").over(Window.partitionBy(key, "__bkt").orderBy("__order"))
+    out = b.withColumn("__inside", inside).join(carried.hint("shuffle_hash"), [key, "__bkt"], "left")
+    return out.select(*df.columns, F.coalesce("__inside", "__carried").alias(name))

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.config import DEFAULT_SETTINGS, DetectionSettings
+from wakeline.operators import sequence as seq
 from wakeline.sources.pings import BUCKET, quoted, with_bucket
 
 TRACK_KEYS = ("ts", "sog", "cog", "lat", "lon")
@@ -47,6 +48,21 @@ def track_window() -> Window:
     return Window.partitionBy("mmsi", BUCKET).orderBy(*track_order())
 
 
+def with_recent(
+    pings: DataFrame, field: str, rows: int, settings: DetectionSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Add ``recent_known``, ``recent_least`` and ``recent_greatest`` of the track's latest ``rows`` values, the ping's own included."""
+    p = with_bucket(pings, settings).where(F.col("mmsi").isNotNull())
+    p = seq.with_position(p, "mmsi", track_order(), F.col(BUCKET), "__pos")
+
+    def compute(w):
+        frame = w.rowsBetween(1 - rows, 0)
+        return [F.count(field).over(frame).alias("recent_known"), F.min(field).over(frame).alias("recent_least"),
+                F.max(field).over(frame).alias("recent_greatest")]
+
+    return seq.neighbour_window(p, "mmsi", "__pos", rows - 1, 0, compute).drop("__pos")
+
+
 def with_previous(
     pings: DataFrame,
     fields: tuple[str, ...] = ("sog", "cog"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.config import DEFAULT_SETTINGS
 from wakeline.operators import detect as D
-from wakeline.operators import fleet, labels, lookup, profile, proximity, regions, reports
+from wakeline.operators import fleet, history, labels, lookup, profile, proximity, regions, reports
 from wakeline.session import materialize, use_utc
 from wakeline.sources.pings import prepare_pings as _prepare
 from wakeline.sources.pings import without_internal
@@ -214,3 +214,23 @@ def approx_speed_quantiles_by_region(spark: SparkSession, folder: str) -> DataFr
 
 def detect_proximity(spark: SparkSession, folder: str, max_nm: float = 0.5) -> DataFrame:
     return proximity.detect_proximity(pings(spark, folder), max_nm)
+
+
+def hourly_positions(spark: SparkSession, folder: str) -> DataFrame:
+    return history.hourly_positions(pings(spark, folder))
+
+
+def destination_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.destination_history(pings(spark, folder))
+
+
+def port_stays(spark: SparkSession, folder: str) -> DataFrame:
+    return history.port_stays(pings(spark, folder))
+
+
+def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return history.reporting_gaps(pings(spark, folder))
+
+
+def implausible_jumps(spark: SparkSession, folder: str) -> DataFrame:
+    return history.implausible_jumps(pings(spark, folder))

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.session import use_utc
-from wakeline.sources import dispatch, json_feed, nmea
+from wakeline.sources import directory, dispatch, json_feed, nmea
 from wakeline.sources.pings import prepare_pings
 from wakeline.sources.tables import read_table
 
@@ -40,3 +40,8 @@ def unified_ping_ingest(spark: SparkSession, folder: str) -> DataFrame:
     js = dispatch.to_common(json_feed.parse_json_files(read_table(spark, folder, "ais_json_files")).pings, "json")
     nm = dispatch.to_common(nmea.decode_lines(read_table(spark, folder, "ais_nmea_lines")).pings, "nmea")
     return dispatch.unify(csv_like, js, nm)
+
+
+def nmea_vessel_directory(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return directory.vessel_directory(read_table(spark, folder, "ais_nmea_lines"))

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.operators import trips
 from wakeline.operators import voyages as V
 from wakeline.session import use_utc
 from wakeline.sources.tables import read_table
@@ -114,3 +115,8 @@ def voyage_staging_merge(spark: SparkSession, folder: str) -> DataFrame:
     staged = V.voyage_output(frame(spark, folder))
     merged = V.merge_staged(main, staged)
     return write_main_table(spark, merged.select(*[F.col(c) for c in main.columns]))
+
+
+def terminal_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips between terminals over all voyages; stored voyage numbers play no part."""
+    return trips.terminal_trips(tracks(spark, folder), terminals(spark, folder))

@@ -57,6 +57,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever store its path names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the checkpoint folder for one run."""
     root = checkpoint_root(spark)
