@@ -8,7 +8,7 @@ blocks by many tasks rather than sorted whole in one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.config import DEFAULT_VOYAGE_SETTINGS, VoyageSettings
@@ -90,16 +90,44 @@ def _trend(w, measure: str, key: Column) -> Column:
 
 
 def rolling_trends(rows: DataFrame, settings: VoyageSettings = DEFAULT_VOYAGE_SETTINGS) -> DataFrame:
-    """Add ``<prefix>_delta_3h``: mean step change over the trailing hours, frame (t - 3h, t]."""
-    reach = settings.trend_window_hours * HOUR_MICROS
-    key = F.struct(F.col("__v").alias("v"), F.col("ais_int_id").alias("id"))
+    """Add ``<prefix>_delta_3h``: mean step change over the trailing hours, frame (t - 3h, t].
 
-    def compute(w):
-        frame = w.rangeBetween(-(reach - 1), 0)
-        return [_trend(frame, m, key).alias(f"{p}_delta_3h") for m, p in settings.measures]
-
-    width = settings.trend_bucket_hours * HOUR_MICROS
-    return seq.range_window(rows, "mmsi", micros(F.col("timestamp")), reach, width, compute)
+    A marker stands where each row's frame begins.  Running totals at the row and at its
+    marker then give the frame's counts, and its first and last rows, without reading
+    the frame itself; the work grows with the rows, however dense a track is.  Rows
+    near the end of a time bucket are copied into the next one.
+    """
+    reach, width = settings.trend_window_hours * HOUR_MICROS, settings.trend_bucket_hours * HOUR_MICROS
+    if reach > width:
+        raise ValueError("the trend window must not exceed its bucket")
+    prefixes = [p for _, p in settings.measures]
+    v, number = F.col("__v"), F.col("__number")
+    bucket = F.floor(v / F.lit(width)).cast("long")
+
+    def entry(bucket: Column, at: Column, kind: str) -> Column:
+        return F.struct(bucket.alias("bucket"), at.alias("at"), F.lit(kind == "marker").alias("marker"), F.lit(kind == "home").alias("home"))
+
+    copied = F.when(v - bucket * width >= width - reach, entry(bucket + 1, v, "copy"))
+    entries = F.array_compact(F.array(entry(bucket, v, "home"), entry(bucket, v - reach, "marker"), copied))
+    point = F.struct(v.alias("v"), F.col("ais_int_id").alias("id"), *[_measure(m).alias(p) for m, p in settings.measures])
+    t = rows.withColumn("__v", micros(F.col("timestamp"))).withColumn("__number", F.monotonically_increasing_id())
+    t = t.select("mmsi", number, point.alias("__point"), F.struct(*rows.columns).alias("__row"), F.explode(entries).alias("__e"))
+    t = t.select("mmsi", "__number", "__e.*", F.when(~F.col("__e.marker"), F.col("__point")).alias("point"), F.when(F.col("__e.home"), F.col("__row")).alias("row"))
+
+    # Rows at a marker's own time lie before it.
+    upto = Window.partitionBy("mmsi", "bucket").orderBy("at", "marker")
+    after = Window.partitionBy("mmsi", "bucket").orderBy(F.desc("at"), F.desc("marker"))
+    totals = [F.count("point").over(upto).alias("n"), *[F.count(f"point.{p}").over(upto).alias(p) for p in prefixes]]
+    t = t.select("*", F.max("point").over(upto).alias("last"), F.struct(*totals).alias("upto")).withColumn("first", F.min("point").over(after))
+    begins = F.max(F.when(F.col("marker"), F.struct("upto", "first"))).over(Window.partitionBy("mmsi", "bucket", "__number"))
+    t = t.withColumn("begins", begins).where("home")
+    n = F.col("upto.n") - F.col("begins.upto.n")
+
+    def delta(p: str) -> Column:
+        known = F.col(f"upto.{p}") - F.col(f"begins.upto.{p}")
+        return F.when((n >= 2) & (known == n), (F.col(f"last.{p}") - F.col(f"begins.first.{p}")) / (n - 1))
+
+    return t.select(*[F.col("row").getField(c).alias(c) for c in rows.columns], *[delta(p).alias(f"{p}_delta_3h") for p in prefixes])
 
 
 def adjacent_trends(rows: DataFrame, settings: VoyageSettings = DEFAULT_VOYAGE_SETTINGS) -> DataFrame:
