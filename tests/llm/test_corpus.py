@@ -192,8 +192,7 @@ def test_packing_places_every_id_once(docs):
 
 def test_word_tokens_equal_the_tokenizer():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    tried = ["", " ", "a  b", "a   b", "\n \n x", "it's 12 <|endoftext|>", "é\n\nß ", " a ", "x\t y"]
+    tried = ["x <|endoftext|>", "<|endoftext|><|endoftext|> a b", "<|endoftext| >", "\0", "\0a b", "a \0b \0", "", " ", "a  b", "a   b", "\n \n x", "it's 12 <|endoftext|>", "é\n\nß ", " a ", "x\t y"]
     ids, ends = packing.WordTokens(packing.byte_tokenizer()).encode(tried)
     assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:], strict=False)] == [tokenizer.encode(t, add_special_tokens=False).ids for t in tried]
 

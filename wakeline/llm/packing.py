@@ -34,7 +34,10 @@ END_ID = 1
 LENGTH = 2048
 CLASS_WIDTH = 16
 GAP = 0.001
-FIRST = "\0"
+# Marks a text's first word; half of a surrogate pair, which no text can hold.
+FIRST = "\ud800"
+# Tokens that the tokenizer finds in a text before it splits it, with their ids.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 CACHED_WORDS = 1_000_000
 PRETOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACE_BETWEEN_SPACES = re.compile(r"\s \s")
@@ -46,14 +49,14 @@ class WordTokens:
     A byte-level tokenizer splits at every space that follows or precedes a
     visible character, so the ids of such stretches don't depend on what is
     around them.  A text's first word is kept under a mark of its own, as no
-    space precedes it.  Texts with a space between two white-space characters are
-    encoded whole.  ``ranks`` is the vocabulary as a rank file: one line per
+    space precedes it.  Texts with a space between two white-space characters, or
+    with a special token, are encoded whole.  ``ranks`` is the vocabulary as a rank file: one line per
     token, its bytes in base64 and its id.
     """
 
     def __init__(self, ranks: str):
         pairs = (line.split() for line in ranks.splitlines() if line)
-        self.encoding = tiktoken.Encoding("ranks", pat_str=PRETOKENS, special_tokens={},
+        self.encoding = tiktoken.Encoding("ranks", pat_str=PRETOKENS, special_tokens=SPECIAL_TOKENS,
                                           mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
         self.clear()
 
@@ -64,7 +67,7 @@ class WordTokens:
 
     def learn(self, new: list[str]) -> None:
         """Encode words not met before."""
-        lists = [self.encoding.encode_ordinary(w[1:] if w[:1] == FIRST else " " + w) for w in new]
+        lists = [self.encoding.encode(w[1:] if w[:1] == FIRST else " " + w, allowed_special="all") for w in new]
         self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new)), strict=True))
         ends = np.cumsum([len(x) for x in lists], dtype=np.int64) + self.ends[-1]
         if ends[-1] > len(self.ids):
@@ -76,7 +79,7 @@ class WordTokens:
         """Ids of all texts in one array, and where each text's ids begin and end in it."""
         if len(self.numbers) > CACHED_WORDS:
             self.clear()
-        parts = [[FIRST + t] if SPACE_BETWEEN_SPACES.search(t) else (FIRST + t).split(" ") for t in texts]
+        parts = [[FIRST + t] if SPACE_BETWEEN_SPACES.search(t) or any(token in t for token in SPECIAL_TOKENS) else (FIRST + t).split(" ") for t in texts]
         flat = list(chain.from_iterable(parts))
         numbers = np.fromiter(map(self.numbers.get, flat, repeat(-1)), np.int64, len(flat))
         missed = np.flatnonzero(numbers < 0).tolist()
