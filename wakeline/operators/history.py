@@ -16,6 +16,7 @@ from wakeline.functions.geo import haversine_nm, region_name
 from wakeline.operators.detect import is_arrival, is_departure
 from wakeline.operators.sequence import with_adjacent
 from wakeline.operators.tracks import track_rank_key, with_previous
+from wakeline.session import materialize
 from wakeline.sources.pings import BUCKET
 
 HOUR = 3600
@@ -71,11 +72,12 @@ def port_stays(pings: DataFrame, settings: DetectionSettings = DEFAULT_SETTINGS)
     """Every arrival with the departure that ends it.
 
     The end is unknown if another arrival comes first, since a slow start is no
-    departure, or if nothing comes.
+    departure, or if nothing comes.  Arrivals and departures are few next to the
+    pings, so they are written once before each looks for the next.
     """
     t = with_previous(pings, ("sog",), settings)
     moves = t.where(F.col("ts").isNotNull() & (is_arrival(settings) | is_departure(settings))).withColumn("arrives", is_arrival(settings))
-    moves = with_adjacent(moves, "mmsi", F.col(BUCKET), track_rank_key(), F.struct("arrives", "ts"), "next", forward=True)
+    moves = with_adjacent(materialize(moves), "mmsi", F.col(BUCKET), track_rank_key(), F.struct("arrives", "ts"), "next", forward=True)
     left = F.when(~F.col("next.arrives"), F.col("next.ts"))
     return moves.where("arrives").select(
         "mmsi", F.col("ts").alias("arrived_at"), left.alias("departed_at"), hours_between(F.col("ts"), left).alias("hours"),
