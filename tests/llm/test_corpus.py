@@ -69,6 +69,20 @@ def test_short_texts_with_a_word_appended_link(spark):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == brute_components(rows)
 
 
+def test_components_of_a_large_group_near_the_threshold(spark, monkeypatch):
+    monkeypatch.setattr(shingles, "BLOCK", 20)
+    rng = np.random.default_rng(3)
+    base = [f"w{i}" for i in range(60)]
+    rows = []
+    for i in range(150):
+        words = list(base)
+        for at in rng.choice(60, rng.integers(1, 4), replace=False):
+            words[at] = f"x{rng.integers(4)}"
+        rows.append((i, " ".join(words)))
+    got = shingles.similar_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == brute_components(rows)
+
+
 def test_near_duplicates_keep_one_each(docs):
     kept = shingles.near_duplicates_dropped(docs)
     want = {group for _, group in brute_components(enumerate(TEXTS)).values()}

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
@@ -57,6 +60,19 @@ def numbered(rows: DataFrame, scratch: Scratch, group: str, *order: str) -> Data
     return place.withColumn("part", part).join(runs, [group, "part"]).select(*rows.columns, (F.col("place") + F.col("shift")).alias("rank"), "size")
 
 
+def whole_groups(batches: Iterator[pd.DataFrame], column: str) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches``, which are sorted by ``column``, cut anew so that no group of equal values is divided."""
+    rest = None
+    for batch in batches:
+        batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+        last = int(np.searchsorted(batch[column].to_numpy(), batch[column].iloc[-1])) if len(batch) else 0
+        if last:
+            yield batch.iloc[:last]
+        rest = batch.iloc[last:]
+    if rest is not None and len(rest):
+        yield rest
+
+
 def extended(df: DataFrame, **types: str) -> StructType:
     """The schema of ``df`` with further columns, given by name and type."""
     return StructType([*df.schema, *[StructField(name, DataType.fromDDL(kind)) for name, kind in types.items()]])

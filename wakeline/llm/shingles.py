@@ -10,8 +10,10 @@ than scanning lists.
 Equal sets are one class, so copies are never paired.  Within a list, members
 are first compared with one hub, then, where that left several components, with
 eight more; afterwards only pairs whose members are not yet in one component
-need comparing.  A list of near copies thus costs about as
-many comparisons as it has members, and no link between components is lost.
+need comparing.  Those are compared inside tasks, block by block, by bitmaps of
+the sets' parities: two bitmaps differ in at most as many bits as their sets
+differ in shingles.  Only pairs that may link leave a task, and their whole sets
+decide.  No link between components is lost.
 """
 
 from __future__ import annotations
@@ -27,12 +29,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from wakeline.llm.common import Scratch, components, table
+from wakeline.llm.common import Scratch, components, table, whole_groups
 
 WORDS = 5
 PERCENT = 80
 COMMON = 500_000
 HUBS = (1, 8)
+BITMAP = 1024
+BLOCK = 1000
+PAIRS = 100_000
 
 
 def shingle_set(text: str | None, words: int = WORDS) -> np.ndarray:
@@ -50,6 +55,12 @@ def shingle_set(text: str | None, words: int = WORDS) -> np.ndarray:
     return mixed[np.concatenate([[True], mixed[1:] != mixed[:-1]])]
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap that tells for each range of hashes whether the set holds an odd number of them."""
+    counts = np.bincount((shingles // np.uint64((1 << 64) // BITMAP)).astype(np.int64), minlength=BITMAP)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def least_overlap(n: int, m: int) -> int:
     """Shared shingles that sets of these sizes need to link."""
     return -(-PERCENT * (n + m) // (100 + PERCENT))
@@ -131,11 +142,11 @@ def similar_components(docs: DataFrame) -> DataFrame:
             keys = [join_keys(s, *shared.value) for s in sets]
             last = np.array([k[-1] if len(k) else 0 for k in keys], np.int64).view(np.uint64)
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n": [len(s) for s in sets], "late": np.isin(last, shared.value[0]),
-                                "set_key": [xxh3_128_digest(s.tobytes()) for s in sets], "keys": keys})
+                                "set_key": [xxh3_128_digest(s.tobytes()) for s in sets], "keys": keys, "bitmap": [parities(s) for s in sets]})
 
-    rows = scratch.save(docs.mapInPandas(describe, "doc_id long, n long, late boolean, set_key binary, keys array<long>"))
+    rows = scratch.save(docs.mapInPandas(describe, "doc_id long, n long, late boolean, set_key binary, keys array<long>, bitmap array<long>"))
     classes = scratch.save(rows.where("n > 0 and doc_id is not null").groupBy("set_key").agg(
-        F.min("doc_id").alias("rep"), *[F.first(c).alias(c) for c in ("n", "late", "keys")]))
+        F.min("doc_id").alias("rep"), *[F.first(c).alias(c) for c in ("n", "late", "keys", "bitmap")]))
     links = similar_classes(classes, docs, scratch, light)
     groups = classes.select("set_key", "rep").join(components(links, scratch).withColumnRenamed("id", "rep"), "rep", "left").select(
         "set_key", F.coalesce("component", "rep").alias("component"))
@@ -163,15 +174,50 @@ def similar_classes(classes: DataFrame, docs: DataFrame, scratch: Scratch, light
         links = found if links is None else links.union(found)
         groups = components(links, scratch).withColumnRenamed("id", "rep")
         placed = scratch.save(lists.join(groups, "rep", "left").select("key", "rep", "n", F.coalesce("component", "rep").alias("component")))
-    spans = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    mixed = placed.join(spans, "key")
-    rest = mixed.where("component <> low").select("key", F.col("rep").alias("rep2"), F.col("n").alias("n2"), F.col("component").alias("other"))
-    pairs = mixed.drop("low", "high").join(rest, "key").where("component <> other and n * 100 >= 80 * n2 and n2 * 100 >= 80 * n")
-    found = linked(pairs.select(F.least("rep", "rep2").alias("a"), F.greatest("rep", "rep2").alias("b")), shared, docs, scratch, light)
+    found = linked(possible_links(placed, classes.select("rep", "bitmap")), shared, docs, scratch, light)
     scratch.drop(lists, shared)
     return found if links is None else links.union(found)
 
 
+def possible_links(placed: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) that share a list, lie in different components and may be similar enough by their bitmaps.
+
+    A long list is cut into blocks, and each pair of blocks is compared in one
+    place, so no task gets a whole long list.
+    """
+    spans = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    mixed = placed.join(spans.where("low <> high").select("key", "blocks"), "key").join(bitmaps, "rep")
+    dealt = mixed.withColumn("own", F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.select("rep", "n", "component", "bitmap", "own", F.expr("own = with").alias("within"),
+                         F.xxhash64("key", F.least("own", "with"), F.greatest("own", "with")).alias("task"))
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in whole_groups(batches, "task"):
+            yield from near_bitmaps(batch)
+
+    return dealt.repartition("task").sortWithinPartitions("task").mapInPandas(compare, "a long, b long")
+
+
+def near_bitmaps(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Possible links among the rows of each ``task``, which stand together."""
+    rep, n, component, own, within = (rows[c].to_numpy() for c in ("rep", "n", "component", "own", "within"))
+    bitmaps = np.stack(rows["bitmap"].to_list()).view(np.uint64)
+    task = rows["task"].to_numpy()
+    starts = np.flatnonzero(np.concatenate([[True], task[1:] != task[:-1]]))
+    later = np.repeat(np.append(starts[1:], len(rows)), np.diff(np.append(starts, len(rows)))) - np.arange(len(rows)) - 1
+    slices = np.cumsum(later) // PAIRS
+    for part in np.unique(slices):
+        first = np.flatnonzero(slices == part)
+        a = np.repeat(first, later[first])
+        b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(later[first]) - later[first], later[first])
+        unjoined = (component[a] != component[b]) & (within[a] | (own[a] != own[b])) & (100 * np.minimum(n[a], n[b]) >= PERCENT * np.maximum(n[a], n[b]))
+        a, b = a[unjoined], b[unjoined]
+        apart = np.bitwise_count(bitmaps[a] ^ bitmaps[b]).sum(1, dtype=np.int64)
+        near = apart <= n[a] + n[b] - 2 * least_overlap(n[a], n[b])
+        a, b = rep[a[near]], rep[b[near]]
+        yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+
 def linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, scratch: Scratch, light: int) -> DataFrame:
     """Those of the pairs (``a``, ``b``) whose sets are similar enough.
 
