@@ -2,56 +2,86 @@
 
 A rotation is learned that turns vectors into balanced binary codes whose bits
 lose as little as possible (iterative quantisation).  Similar vectors then agree
-on most bits, so they share at least one of several overlapping stretches of
-their codes.  Each stretch is a table of buckets; vectors in one bucket are
-compared by their original values.  Crowded buckets are cut into blocks, and
+on most bits, so they share at least one of several stretches of their codes.
+Each stretch is a table of buckets; vectors in one bucket are compared by their
+original values.  Stretches get longer with the number of vectors, so that buckets
+stay small, and rotations are added until pairs just similar enough, made from the
+vectors themselves, meet nearly always.  Crowded buckets are cut into blocks, and
 every pair of blocks is a task of its own, so no task gets a whole large bucket.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.llm.common import Scratch, components, table
+from wakeline.llm.common import Scratch, components, extended, table
 
 COSINE = 0.93
 BITS = 64
-STRETCH = 12
-STEP = 4
 SAMPLE = 20_000
+RECALL = 0.97
 BLOCK = 1000
 
 
-def learn_rotation(sample: np.ndarray, bits: int = BITS, rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
+def learn_rotation(sample: np.ndarray, bits: int = BITS, rounds: int = 20, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
     """Centre and projection of unit vectors (rows) for which their signs lose least."""
     centre = sample.mean(0)
     shifted = sample - centre
     _, _, axes = np.linalg.svd(shifted, full_matrices=False)
     axes = axes[:min(bits, len(axes))].T
     reduced = shifted @ axes
-    rotation, _ = np.linalg.qr(np.random.default_rng(7).normal(size=(axes.shape[1],) * 2))
+    rotation, _ = np.linalg.qr(np.random.default_rng(seed).normal(size=(axes.shape[1],) * 2))
     for _ in range(rounds):
         left, _, right = np.linalg.svd(np.where(reduced @ rotation >= 0, 1.0, -1.0).T @ reduced)
         rotation = (left @ right).T
     return centre, axes @ rotation
 
 
-def codes(unit: np.ndarray, centre: np.ndarray, projection: np.ndarray) -> np.ndarray:
-    """One bit for each column of the projection, as rows of 0 and 1."""
-    return ((unit - centre) @ projection >= 0).astype(np.uint8)
+@dataclass
+class CodeTables:
+    """Rotations, each with the length of the stretches into which its codes are cut."""
 
+    rotations: list[tuple[np.ndarray, np.ndarray, int]] = field(default_factory=list)
 
-def stretches(bits: np.ndarray) -> np.ndarray:
-    """Bucket numbers of each code in each table; stretches run on past the code's end from its start."""
-    size = min(STRETCH, bits.shape[1])
-    wrapped = np.concatenate([bits, bits[:, :size]], 1)
-    weights = 1 << np.arange(size)
-    return np.stack([wrapped[:, a:a + size] @ weights for a in range(0, bits.shape[1], STEP)], 1)
+    def buckets(self, unit: np.ndarray, first: int = 0) -> np.ndarray:
+        """Bucket numbers of each vector in each table, from rotation ``first`` on; a last stretch runs on from the code's start."""
+        found = []
+        for centre, projection, size in self.rotations[first:]:
+            bits = (unit - centre) @ projection >= 0
+            weights = 1 << np.arange(size)
+            found += [bits.take(range(a, a + size), 1, mode="wrap") @ weights for a in range(0, bits.shape[1], max(1, size))]
+        return np.stack(found, 1).astype(np.int64)
+
+
+def learn_tables(sample: np.ndarray, count: int, cosine: float) -> CodeTables:
+    """Tables for ``count`` vectors like the unit vectors of ``sample``, in which pairs of that cosine meet.
+
+    Where a further rotation brings next to nothing, stretches get shorter; stretches of no
+    bits hold all vectors, so this comes to an end.
+    """
+    tables, pick = CodeTables(), np.random.default_rng(7)
+    one, two, three = (sample[pick.integers(0, len(sample), 2000)] for _ in range(3))
+    aside = two - three
+    aside -= (aside * one).sum(1, keepdims=True) * one
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+    near = cosine * one + np.sqrt(1 - cosine ** 2) * aside
+    near /= np.linalg.norm(near, axis=1, keepdims=True)
+    size = min(max(8, int(np.log2(count)) - 2), BITS, sample.shape[1])
+    missed = np.ones(len(one), bool)
+    while missed.mean() > 1 - RECALL:
+        turn = len(tables.rotations)
+        tables.rotations.append((*learn_rotation(sample, seed=turn), size))
+        still = missed & (tables.buckets(one, turn) != tables.buckets(near, turn)).all(1)
+        if still.sum() > 0.95 * missed.sum():
+            size -= 1
+        missed = still
+    return tables
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -65,11 +95,12 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
 
     Vectors link when labels are equal and the cosine reaches ``cosine``.  Rows
     without a label, or whose vector is null, zero or not finite, link with
-    nothing.  Only vectors of one length are compared; each length has its own codes.
+    nothing.  Only vectors of one length are compared; each length has its own codes,
+    learned from 20,000 of its vectors at most.
     Equal vectors of one label are compared once and count as often as they occur.
     """
     scratch = Scratch(vectors.sparkSession)
-    vectors = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"), "label",
+    vectors = vectors.select("vec_id", "embedding", "label",
                              F.xxhash64("label", "embedding").alias("k1"), F.xxhash64("embedding", "label", F.lit(1)).alias("k2"))
     classes = scratch.save(usable(vectors).groupBy("k1", "k2").agg(
         F.min("vec_id").alias("rep"), F.count("*").alias("copies"), F.first("label").alias("label"), F.first("embedding").alias("embedding")))
@@ -85,21 +116,20 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
 def linked_in_blocks(classes: DataFrame, cosine: float) -> DataFrame:
     """For each class, rows with the number ``n`` of vectors linked (``other`` null), and links that span its group."""
     spark = classes.sparkSession
-    sizes = [r["size"] for r in classes.select(F.size("embedding").alias("size")).distinct().collect()]
+    sizes = classes.groupBy(F.size("embedding").alias("size")).agg(F.count("*").alias("n")).collect()
     learned = {}
-    for size in sizes:
+    for size, count in sizes:
         sample = classes.where(F.size("embedding") == size).orderBy("k1").limit(SAMPLE).select("embedding").toPandas()["embedding"]
-        learned[size] = learn_rotation(normalised(sample))
+        learned[size] = learn_tables(normalised(sample), count, cosine)
     shared = spark.sparkContext.broadcast(learned)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for size, part in batch.groupby(batch["embedding"].map(len)):
-                buckets = stretches(codes(normalised(part["embedding"]), *shared.value[size]))
-                yield part.assign(buckets=list(buckets.astype(np.int64)))
+                yield part.assign(buckets=list(shared.value[size].buckets(normalised(part["embedding"]))))
 
     placed = classes.select("rep", "copies", "label", "embedding").mapInPandas(
-        place, "rep long, copies long, label long, embedding array<double>, buckets array<long>")
+        place, extended(classes.select("rep", "copies", "label", "embedding"), buckets="array<long>"))
     entries = placed.select("*", F.size("embedding").alias("size"), F.posexplode("buckets").alias("table", "bucket"))
     keys = ["label", "size", "table", "bucket"]
     crowds = entries.groupBy(*keys).count().where("count > 1").withColumn("blocks", F.ceil(F.col("count") / BLOCK).cast("int")).drop("count")
