@@ -135,6 +135,35 @@ def test_vectors_of_every_length_link(spark):
     assert sum(got[i] for i in range(160)) >= 0.9 * 160 * 3 and sum(got[i] for i in range(160, 280)) >= 0.9 * 120 * 2
 
 
+@pytest.mark.parametrize("size, common", [(2, 0), (16, 0), (16, 0.8), (32, 0.8), (64, 0.8), (768, 0)])
+def test_vectors_just_similar_enough_meet(size, common):
+    pick = np.random.default_rng(4)
+
+    def unit(rows):
+        return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+    one = unit(unit(pick.normal(size=(4000, size))) + common * np.eye(size)[0])
+    aside = pick.normal(size=one.shape)
+    aside = unit(aside - (aside * one).sum(1, keepdims=True) * one)
+    cosine = pick.uniform(0.93, 0.96, (len(one), 1))
+    tables = vectors.learn_tables(one, 20_000, 0.93)
+    met = (tables.buckets(one) == tables.buckets(cosine * one + np.sqrt(1 - cosine ** 2) * aside)).any(1)
+    assert met.mean() >= 0.95
+
+
+def test_equal_vectors_get_tables():
+    tables = vectors.learn_tables(np.ones((3, 1)), 3, 0.93)
+    assert len(set(map(tuple, tables.buckets(np.ones((3, 1)))))) == 1
+
+
+def test_language_of_few_different_texts_is_learned(spark):
+    texts = {"en": ["the river runs under the old bridge"], "de": [f"das haus steht {i} jahre am alten fluss" for i in range(30)]}
+    rows = spark.createDataFrame([(t, lang) for lang, some in texts.items() for t in some * (3000 // len(some))], "text string, lang string")
+    model = language.fit(rows, sample=20)
+    tried = spark.createDataFrame([("the old river",), ("am alten haus",)], "text string")
+    assert [r["lang_pred"] for r in language.identify(tried, model).collect()] == ["en", "de"]
+
+
 def test_secrets_are_found_in_every_layer(spark):
     """The credentials are made up."""
     import base64

@@ -80,20 +80,18 @@ class LanguageModel:
 
 
 def fit(docs: DataFrame, sample: int = 400) -> LanguageModel | None:
-    """Learn the trees from about ``sample`` texts of each language.
+    """Learn the trees from about ``sample`` different texts of each language, or from all if there are fewer.
 
-    ``docs`` has ``text`` and ``lang``; rows without either are ignored.  The
-    bound keeps the trees' size independent of the corpus.  None if no row
-    can be learned from.
+    ``docs`` has ``text`` and ``lang``; rows without either are ignored, and
+    copies count once.  The bound keeps the trees' size independent of the
+    corpus.  None if no row can be learned from.
     """
     known = docs.where("text is not null and lang is not null").select("text", "lang")
-    sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")).collect()}
     if not sizes:
         return None
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample / n))])
-    chosen = known.where((F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)) < share[F.col("lang")])
-    if chosen.isEmpty():
-        chosen = known
+    chosen = known.where((F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)) < share[F.col("lang")]).distinct()
     grams = (chosen.mapInPandas(gram_counts, "lang string, gram long, n long")
              .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
     return build(grams, sorted(sizes))
