@@ -150,7 +150,49 @@ def test_implausible_jumps(raw, tracks, seconds):
     check(history.implausible_jumps(prepare_pings(raw), settings=settings(seconds)), expected)
 
 
+@WIDTHS
+def test_daily_sailing_log(raw, tracks, seconds):
+    days = defaultdict(lambda: [0.0, 0.0, 0.0])
+    for vessel, track in tracks.items():
+        places = sorted({(r["ts"], r["lat"], r["lon"]) for r in track if possible(r)})
+        for a, b in pairwise([dict(zip(("ts", "lat", "lon"), p, strict=True)) for p in places]):
+            far, long = miles(a, b), hours(a["ts"], b["ts"])
+            if far > 100 * (long + 1 / 60):
+                continue
+            if not long:
+                days[vessel, b["ts"].date()][0] += far
+            now = a["ts"]
+            while now < b["ts"]:
+                until = min(b["ts"], datetime(now.year, now.month, now.day) + timedelta(days=1))
+                days[vessel, now.date()][0] += far * hours(now, until) / long
+                days[vessel, now.date()][1 if far / long > 1 else 2] += hours(now, until)
+                now = until
+    check(history.daily_sailing_log(prepare_pings(raw), settings=settings(seconds)), [(*key, *sums) for key, sums in days.items()])
+
+
+AREAS = [(1, "Bay", 1, 30.0, 32.0, -92.0, -90.0), (2, "Bay", 2, 31.0, 90.0, -180.0, 180.0), (3, "Nowhere", 1, 0.0, 1.0, 0.0, 1.0)]
+
+
+@WIDTHS
+def test_area_visits(spark, raw, tracks, seconds):
+    expected = []
+    for vessel, track in tracks.items():
+        times = sorted({r["ts"] for r in track if possible(r)})
+        for number, name, _, south, north, west, east in AREAS:
+            inside = {r["ts"] for r in track if possible(r) and south <= r["lat"] <= north and west <= r["lon"] <= east}
+            entered = None
+            for now, after in zip(times, [*times[1:], None], strict=True):
+                if now in inside:
+                    entered = entered or now
+                    if after not in inside:
+                        expected.append((number, name, vessel, entered, now, after))
+                        entered = None
+    areas = spark.createDataFrame(AREAS, "area_id long, area_name string, priority int, south double, north double, west double, east double")
+    assert expected
+    check(history.area_visits(prepare_pings(raw), areas, settings(seconds)), expected)
+
+
 def test_no_reports(spark):
     pings = prepare_pings(spark.createDataFrame([], SCHEMA))
-    for job in (history.hourly_positions, history.destination_history, history.port_stays, history.reporting_gaps, history.implausible_jumps):
+    for job in (history.hourly_positions, history.destination_history, history.port_stays, history.reporting_gaps, history.implausible_jumps, history.daily_sailing_log):
         assert job(pings).collect() == []

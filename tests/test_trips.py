@@ -10,7 +10,7 @@ import pytest
 
 from compare import diff, spark_rows
 from wakeline.config import DEFAULT_VOYAGE_SETTINGS
-from wakeline.operators.trips import terminal_trips
+from wakeline.operators.trips import terminal_calls, terminal_trips
 from wakeline.sources.directory import vessel_directory
 
 TERMINALS = [(1, "A", "Supplier"), (2, "B", "Customer"), (3, "C", "customer")]
@@ -33,6 +33,37 @@ def test_hand_written_track(spark):
         assert spark_rows(found) == [("5", 1, 2, at(4), at(8), 4.0, "laden"), ("5", 2, 7, at(9), at(12), 3.0, None), ("5", 7, 3, at(15), at(20), 5.0, None)]
 
 
+@pytest.mark.parametrize("width", [1, 10_000])
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_calls_match_plain_loops(spark, data_root, scale, width):
+    tracks, terminals = (spark.read.parquet(os.path.join(data_root, scale, f"{name}.parquet")) for name in ("voyage_tracks", "terminals"))
+    names = {r["terminal_id"]: r["terminal_name"] for r in terminals.collect()}
+    vessels = defaultdict(list)
+    for r in tracks.select("mmsi", "timestamp", "terminal_id", "in_terminal", "source", "draught").collect():
+        if r["source"] not in (None, "inferred_data") and r["mmsi"] is not None and r["timestamp"] is not None:
+            vessels[r["mmsi"]].append(r)
+    expected = []
+    for vessel, rows in vessels.items():
+        known = {}
+        for r in rows:
+            if r["draught"] is not None and r["draught"] == r["draught"]:
+                known[r["timestamp"]] = max(r["draught"], known.get(r["timestamp"], r["draught"]))
+        runs = []
+        for time, terminal in sorted({(r["timestamp"], r["terminal_id"]) for r in rows if r["in_terminal"] == 1 and r["terminal_id"] is not None}):
+            if not runs or runs[-1][0] != terminal or time - runs[-1][2] > timedelta(hours=6):
+                runs.append([terminal, time, time])
+            runs[-1][2] = time
+        for terminal, first, last in runs:
+            if first < last:
+                before, after = [t for t in known if t < first], [t for t in known if t > last]
+                expected.append((vessel, terminal, names.get(terminal), first, last, round((last - first).total_seconds() / 3600, 6),
+                                 known[max(before)] if before else None, known[min(after)] if after else None))
+    assert expected
+    got = spark_rows(terminal_calls(tracks, terminals, settings=replace(DEFAULT_VOYAGE_SETTINGS, trend_bucket_hours=width)))
+    want = sorted(expected, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
+    assert got == want, diff(got, want)
+
+
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 def test_trips_match_plain_loops(spark, data_root, scale):
     tracks, terminals = (spark.read.parquet(os.path.join(data_root, scale, f"{name}.parquet")) for name in ("voyage_tracks", "terminals"))

@@ -1,5 +1,5 @@
 """What a vessel's reports say over time: positions by the hour, declared destinations,
-stays in port, silences, and jumps that no ship could make.
+stays in port and visits to areas, silences, distances sailed, and jumps that no ship could make.
 
 Tracks are cut into time buckets, and what lies before or after a bucket's edge is
 carried over from the nearest bucket that has rows, so a vessel id that many
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wakeline.config import DEFAULT_SETTINGS, DetectionSettings
 from wakeline.functions.geo import haversine_nm, region_name
 from wakeline.operators.detect import is_arrival, is_departure
+from wakeline.operators.regions import within_areas
 from wakeline.operators.sequence import with_adjacent
 from wakeline.operators.tracks import track_rank_key, with_previous
 from wakeline.session import materialize
@@ -102,12 +103,63 @@ def reporting_gaps(pings: DataFrame, min_hours: float = 6, settings: DetectionSe
         F.when(known, haversine_nm(F.col("a.lat"), F.col("a.lon"), F.col("b.lat"), F.col("b.lon"))).alias("moved_nm"))
 
 
-def implausible_jumps(pings: DataFrame, max_knots: float = 100, settings: DetectionSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Successive positions further apart than ``max_knots`` allows, with a minute to spare for times without seconds."""
+def sailed_legs(pings: DataFrame, settings: DetectionSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Each vessel's successive positions, with the distance and the hours between them."""
     p = pings.where(F.col("mmsi").isNotNull() & F.col("ts").isNotNull() & on_earth(F.col("lat"), F.col("lon")))
     p = p.select("mmsi", "ts", "lat", "lon").distinct()
     place = F.struct("ts", "lat", "lon")
     t = with_adjacent(p, "mmsi", _time_bucket(F.col("ts"), settings), place, place, "before").where("before is not null")
     t = t.select("mmsi", "ts", "lat", "lon", *[F.col(f"before.{c}").alias(f"prev_{c}") for c in ("ts", "lat", "lon")])
     t = t.withColumn("distance_nm", haversine_nm(F.col("prev_lat"), F.col("prev_lon"), F.col("lat"), F.col("lon")))
-    return t.withColumn("hours", hours_between(F.col("prev_ts"), F.col("ts"))).where(F.col("distance_nm") > max_knots * (F.col("hours") + 1 / 60))
+    return t.withColumn("hours", hours_between(F.col("prev_ts"), F.col("ts")))
+
+
+def is_jump(max_knots: float) -> Column:
+    """Whether a leg is too far for ``max_knots``, with a minute to spare for times without seconds."""
+    return F.col("distance_nm") > max_knots * (F.col("hours") + 1 / 60)
+
+
+def implausible_jumps(pings: DataFrame, max_knots: float = 100, settings: DetectionSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Successive positions further apart than ``max_knots`` allows."""
+    return sailed_legs(pings, settings).where(is_jump(max_knots))
+
+
+def daily_sailing_log(pings: DataFrame, max_knots: float = 100, min_knots: float = 1, settings: DetectionSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Distance sailed, and hours under way and stopped, of each vessel and UTC day.
+
+    A leg over midnight is shared among its days by time.  A leg is under way above
+    ``min_knots``; jumps that no ship could make are left out.
+    """
+    legs = sailed_legs(pings, settings).where(~is_jump(max_knots))
+    start, end, day = F.unix_micros("prev_ts"), F.unix_micros("ts"), F.lit(24 * HOUR * 1_000_000)
+    last = F.when(end > start, F.floor((end - 1) / day)).otherwise(F.floor(end / day))
+    shared = legs.select("mmsi", "distance_nm", "hours", start.alias("start"), end.alias("end"),
+                         F.explode(F.sequence(F.least(F.floor(start / day), last), last)).alias("day"))
+    inside = F.least("end", (F.col("day") + 1) * day) - F.greatest("start", F.col("day") * day)
+    hours = F.when(F.col("hours") > 0, inside / F.lit(HOUR * 1e6)).otherwise(0.0)
+    distance = F.when(F.col("hours") > 0, F.col("distance_nm") * inside / (F.col("end") - F.col("start"))).otherwise(F.col("distance_nm"))
+    sails = F.col("distance_nm") > min_knots * F.col("hours")
+    return shared.groupBy("mmsi", F.date_from_unix_date(F.col("day").cast("int")).alias("day")).agg(
+        F.sum(distance).alias("distance_nm"), F.sum(F.when(sails, hours).otherwise(0.0)).alias("hours_underway"),
+        F.sum(F.when(sails, 0.0).otherwise(hours)).alias("hours_stopped"))
+
+
+def area_visits(pings: DataFrame, areas: DataFrame, settings: DetectionSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Every visit of a vessel to each area; one without ``left_at`` still goes on.
+
+    A visit is an unbroken run of the vessel's report times inside the area.  Only times
+    inside areas are followed; each knows the vessel's times before and after it.
+    """
+    p = pings.where(F.col("mmsi").isNotNull() & F.col("ts").isNotNull() & on_earth(F.col("lat"), F.col("lon"))).select("mmsi", "ts", "lat", "lon")
+    bucket, time = _time_bucket(F.col("ts"), settings), F.struct("ts")
+    times = with_adjacent(p.select("mmsi", "ts").distinct(), "mmsi", bucket, time, time, "earlier")
+    times = with_adjacent(times, "mmsi", bucket, time, time, "later", forward=True)
+    inside = within_areas(p, areas).select(F.struct("area_id", "area_name", "mmsi").alias("visit"), "mmsi", "ts").distinct()
+    inside = materialize(inside.join(times, ["mmsi", "ts"]).select("visit", "ts", "earlier", "later"))
+    runs = with_adjacent(inside, "visit", bucket, time, time, "before")
+    runs = with_adjacent(runs, "visit", bucket, time, time, "after", forward=True)
+    runs = runs.withColumn("first", F.coalesce(F.col("before.ts") != F.col("earlier.ts"), F.lit(True)))
+    runs = runs.withColumn("last", F.coalesce(F.col("after.ts") != F.col("later.ts"), F.lit(True)))
+    ends = with_adjacent(runs.where("first or last"), "visit", bucket, time, F.struct("ts", "later"), "end", forward=True)
+    end = F.when(F.col("last"), F.struct("ts", "later")).otherwise(F.col("end"))
+    return ends.where("first").select("visit.*", F.col("ts").alias("entered_at"), end["ts"].alias("last_inside_at"), end["later"]["ts"].alias("left_at"))

@@ -24,22 +24,20 @@ def _cell(c, size: float):
     return F.floor(c / F.lit(size)).cast("long")
 
 
-def tag_custom_areas(
+def within_areas(
     points: DataFrame,
     areas: DataFrame,
     cell: float = AREA_CELL_DEGREES,
     max_broadcast: int = MAX_BROADCAST_AREAS,
 ) -> DataFrame:
-    """Each distinct non-null (lat, lon) with the containing box of lowest priority, then id.
+    """Each point (``lat``, ``lon``) with every area box that contains it, edges included.
 
     A range join done as an equi-join on grid cells: every box is exploded
     into the cells it overlaps, each point looks up its own cell, and the
     exact edge test filters the candidates.  The exploded box table is
     broadcast only when it has at most ``max_broadcast`` rows; otherwise
-    both sides are shuffled on the cell.  The winning box per point is chosen by
-    ``min_by`` on (priority, area_id).
+    both sides are shuffled on the cell.
     """
-    pts = points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("lat", "lon").distinct()
     lat_cells = F.sequence(_cell(F.col("south"), cell), _cell(F.col("north"), cell))
     lon_cells = F.sequence(_cell(F.col("west"), cell), _cell(F.col("east"), cell))
     box_cols = ["area_id", "area_name", "priority", "south", "north", "west", "east"]
@@ -48,11 +46,22 @@ def tag_custom_areas(
     )
     n_cells = boxes.count()
     side = F.broadcast(boxes) if n_cells <= max_broadcast else boxes
-    keyed = pts.select("lat", "lon", _cell(F.col("lat"), cell).alias("__clat"), _cell(F.col("lon"), cell).alias("__clon"))
+    keyed = points.select("*", _cell(F.col("lat"), cell).alias("__clat"), _cell(F.col("lon"), cell).alias("__clon"))
     hit = keyed.join(side, ["__clat", "__clon"], "inner").where(
         F.col("lat").between(F.col("south"), F.col("north")) & F.col("lon").between(F.col("west"), F.col("east"))
     )
-    best = hit.groupBy("lat", "lon").agg(
+    return hit.drop("__clat", "__clon")
+
+
+def tag_custom_areas(
+    points: DataFrame,
+    areas: DataFrame,
+    cell: float = AREA_CELL_DEGREES,
+    max_broadcast: int = MAX_BROADCAST_AREAS,
+) -> DataFrame:
+    """Each distinct non-null (lat, lon) with the containing box of lowest priority, then id."""
+    pts = points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("lat", "lon").distinct()
+    best = within_areas(pts, areas, cell, max_broadcast).groupBy("lat", "lon").agg(
         F.min_by(F.struct("area_id", "area_name"), F.struct("priority", "area_id")).alias("__a")
     )
     out = pts.join(best, ["lat", "lon"], "left")

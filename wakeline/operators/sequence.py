@@ -141,3 +141,24 @@ def with_adjacent(
     inside = step("__value").over(Window.partitionBy(key, "__bkt").orderBy("__order"))
     out = b.withColumn("__inside", inside).join(carried.hint("shuffle_hash"), [key, "__bkt"], "left")
     return out.select(*df.columns, F.coalesce("__inside", "__carried").alias(name))
+
+
+def with_latest(
+    df: DataFrame, key: str, bucket: Column, order: Column, value: Column, name: str, forward: bool = False
+) -> DataFrame:
+    """Add ``name``: the last non-null ``value`` before the row in its key's order (``forward``: the first after it), else null.
+
+    ``order`` and ``bucket`` are those of ``with_adjacent``.  Rows are only sorted inside
+    buckets; buckets hand on the value nearest to their edge.
+    """
+    edge, toward = (F.min_by, F.desc) if forward else (F.max_by, F.asc)
+    b = df.withColumn("__bkt", bucket).withColumn("__order", order).withColumn("__value", value)
+
+    def nearest(c: str, w: Window, by: str) -> Column:
+        return F.last(c, ignorenulls=True).over(w.orderBy(toward(by)).rowsBetween(Window.unboundedPreceding, -1))
+
+    known = F.when(F.col("__value").isNotNull(), F.col("__order"))
+    edges = b.groupBy(key, "__bkt").agg(edge("__value", known).alias("__edge"))
+    carried = edges.select(key, "__bkt", nearest("__edge", Window.partitionBy(key), "__bkt").alias("__carried"))
+    out = b.withColumn("__inside", nearest("__value", Window.partitionBy(key, "__bkt"), "__order")).join(carried.hint("shuffle_hash"), [key, "__bkt"], "left")
+    return out.select(*df.columns, F.coalesce("__inside", "__carried").alias(name))

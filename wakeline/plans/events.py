@@ -234,3 +234,11 @@ def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def implausible_jumps(spark: SparkSession, folder: str) -> DataFrame:
     return history.implausible_jumps(pings(spark, folder))
+
+
+def daily_sailing_log(spark: SparkSession, folder: str) -> DataFrame:
+    return history.daily_sailing_log(pings(spark, folder))
+
+
+def area_visits(spark: SparkSession, folder: str) -> DataFrame:
+    return history.area_visits(pings(spark, folder), read_table(spark, folder, "sea_areas"))

@@ -120,3 +120,8 @@ def voyage_staging_merge(spark: SparkSession, folder: str) -> DataFrame:
 def terminal_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Trips between terminals over all voyages; stored voyage numbers play no part."""
     return trips.terminal_trips(tracks(spark, folder), terminals(spark, folder))
+
+
+def terminal_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls at terminals over all voyages."""
+    return trips.terminal_calls(tracks(spark, folder), terminals(spark, folder))
