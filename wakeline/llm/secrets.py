@@ -35,8 +35,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KEY_WORDS = ("passw", "secret", "token", "api")
 
-PERCENT = re.compile(r"(?:[\w.~+/=:&?-]*%[0-9A-Fa-f]{2})+[\w.~+/=:&?-]*", re.A)
-ESCAPED = re.compile(r"(?:[!-~]*?(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#x?[0-9A-Fa-f]+;))+[!-~]*")
+PERCENT = re.compile(r"(?:[\w.~+/=:&?-]++|%[0-9A-Fa-f]{2})++", re.A)
+UNBROKEN = re.compile(r"[!-~]++")
+ESCAPE = re.compile(r"\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#x?[0-9A-Fa-f]++;")
 UNIT = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]+)*={0,2}")
 PACKED = re.compile(r"(?:^|(?<=[\s+/_-]))(?=H4sI|e[A-P])")
@@ -124,10 +125,12 @@ def layers(text: str) -> Iterator[tuple[int, int, str]]:
     """Encoded passages of ``text``: start, end and decoded text."""
     if "%" in text:
         for m in PERCENT.finditer(text):
-            yield m.start(), m.end(), urllib.parse.unquote(m[0])
+            if "%" in m[0]:
+                yield m.start(), m.end(), urllib.parse.unquote(m[0])
     if "\\u" in text or "\\x" in text or "&#" in text:
-        for m in ESCAPED.finditer(text):
-            yield m.start(), m.end(), unescaped(m[0])
+        for m in UNBROKEN.finditer(text):
+            if ESCAPE.search(m[0]):
+                yield m.start(), m.end(), unescaped(m[0])
     for m in BASE64.finditer(text):
         for start, end, inner in from_base64(m[0]):
             yield m.start() + start, m.start() + end, inner
