@@ -179,6 +179,13 @@ def test_secrets_are_found_in_every_layer(spark):
     assert clean[2] is None and clean[3] == "" and "hunter22" not in clean[1] and inner[:10] not in clean[1]
 
 
+def test_long_unbroken_text_is_searched_for_escapes_in_linear_time():
+    """The credential is made up; at quadratic cost this text would take hours."""
+    word = "x." * 500_000
+    body = f"{word} &#116;oken=abcdef123 %74oken=abcdef123"
+    assert secrets.hidden_secrets(body) == [(len(word) + 1, len(word) + 21, "assign"), (len(word) + 22, len(body), "assign")]
+
+
 def test_every_copy_of_an_encoded_secret_is_found():
     """The credential is made up."""
     import base64
@@ -316,3 +323,14 @@ def test_empty_tables(docs):
         assert job(none).count() == 0
     scored = mixing.score_texts(none.select("doc_id", "text", F.lit(False).alias("held_out"), F.lit(1).alias("block")))
     assert scored.count() == 0
+
+
+def test_articles_keep_shared_headings_and_parts_named_like_furniture(spark):
+    """The pages are made up, and so are their columns ``host``, ``dull`` and ``site_host``."""
+    page = ('<article><div class="article-header"><h1>Title {0}</h1></div><h2>Summary</h2><p>Body {0}</p>'
+            '<p class="widget-description">More {0}</p><div class="notice">Site notice</div><div>Read our paper daily</div></article>')
+    rows = [(i, f"http://a.example/{i}", page.format(i), "x", "y", "z") for i in range(12)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string, host string, dull string, site_host string")
+    found = sitetree.extract_text(pages)
+    assert found.columns == [*pages.columns, "text"]
+    assert {r["page_id"]: r["text"] for r in found.collect()} == {i: f"Title {i}\n\nSummary\n\nBody {i}\n\nMore {i}" for i in range(12)}

@@ -53,7 +53,10 @@ class Node:
 
 @dataclass
 class Block:
-    """A stretch of text, its place in the tree, and the places above it."""
+    """A stretch of text, its place in the tree, and the branches it lies in.
+
+    A heading is no branch of its own: articles may well share one, such as "Summary".
+    """
 
     text: str
     path: str
@@ -74,7 +77,7 @@ def read_page(page: str | None) -> tuple[list[Block], list[tuple[str, str]]]:
         words.clear()
         if text:
             top = stack[-1]
-            blocks.append(Block(text, top.path, top.furniture, top.main, tuple(n.path for n in stack[1:])))
+            blocks.append(Block(text, top.path, top.furniture, top.main, tuple(n.path for n in stack[1:] if n.tag not in HEADINGS)))
 
     def close(at: int) -> None:
         for node in stack[at:]:
@@ -112,10 +115,12 @@ def read_page(page: str | None) -> tuple[list[Block], list[tuple[str, str]]]:
 
 
 def opened(tag: str, attributes: str, parent: Node) -> Node:
-    names = re.findall(r"[a-z]+", " ".join(NAMES.findall(attributes)).lower()) if "=" in attributes else []
+    """The element's node.  Inside the main part only whole names mean furniture: ``article-header`` may hold the title."""
+    named = " ".join(NAMES.findall(attributes)).lower() if "=" in attributes else ""
+    names = re.findall(r"[a-z]+", named)
     furniture = parent.furniture or bool(attributes and HIDDEN.search(attributes))
     if tag not in ("html", "body", "main"):
-        furniture |= not FURNITURE_NAMES.isdisjoint(names)
+        furniture |= not FURNITURE_NAMES.isdisjoint(re.findall(r"[^\s\"']+", named) if parent.main else names)
     furniture |= tag in FURNITURE and not (tag == "header" and parent.main)
     step = ".".join([tag, *names])
     parent.children.append(step)
@@ -186,14 +191,15 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://(?:[^/@]*@)?([^/:?#]+)", 1))
     sites = pages.select("html", F.when(host != "", host).alias("host"))
-    branches = Scratch(pages.sparkSession).save(site_branches(sites)).withColumnRenamed("host", "site_host").withColumnRenamed("dull", "site_dull")
-    joined = pages.drop("text").join(branches, host == F.col("site_host"), "left").drop("site_host")
+    branches = Scratch(pages.sparkSession).save(site_branches(sites)).select("host", "dull")
+    row = F.struct(*[F.col(f"`{c}`") for c in pages.columns if c != "text"]).alias("page")
+    joined = pages.select(row, host.alias("host")).join(branches, "host", "left")
 
     @F.pandas_udf("string")
     def extract(page: pd.Series, dull: pd.Series) -> pd.Series:
         return pd.Series([main_text(p, set() if d is None else set(d)) for p, d in zip(page, dull, strict=True)], dtype=object)
 
-    return joined.withColumn("text", extract("html", "site_dull")).drop("site_dull")
+    return joined.select("page", extract("page.html", "dull").alias("text")).select("page.*", "text")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
