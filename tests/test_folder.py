@@ -89,3 +89,29 @@ def test_anchoring_after_several_speeds(spark, rows):
         found = detect_anchoring(pings, replace(DEFAULT_SETTINGS, stopped_min_rows=rows), sustained)
         hits = {r["ts"].hour * 10 + r["ts"].minute // 6 for r in found.collect()}
         assert hits == {i for i, last in enumerate(recent) if None not in last and pick_one(last) <= 0.5}
+
+
+def test_large_arrays_are_read_in_blocks(spark, tmp_path, monkeypatch):
+    """Braces, quotes and backslashes inside texts must not mislead the cut, wherever a block begins."""
+    names = ['a}{"', "[\\", '\\"}', "é}]", "plain"]
+    rows = [{"MMSI": str(i), "BaseDateTime": "2024-03-05T10:00:00", "LAT": 1.0, "LON": 2.0, "VesselName": names[i % 5], "more": {"x": [{"y": i}]}} for i in range(400)]
+    (tmp_path / "a.json").write_text(json.dumps([None, *rows[:200], None], ensure_ascii=False), encoding="utf-8")
+    (tmp_path / "b.json").write_text(json.dumps(rows[200:300], indent=1))
+    (tmp_path / "c.json").write_text("\n".join(map(json.dumps, rows[300:])) + '\n{"MMSI": "7", "LA')
+    (tmp_path / "cut.json").write_text(json.dumps(rows)[:-1])
+    (tmp_path / "no_comma.json").write_text(json.dumps(rows).replace("}, {", "} {", 1))
+    (tmp_path / "bad.json").write_text(json.dumps(rows).replace('"LAT": 1.0', '"LAT" 1.0', 1))
+
+    def read():
+        found = read_folder(spark, str(tmp_path))
+        return spark_rows(found.pings), {r["file_name"].rsplit("/", 1)[1]: r["dropped"] for r in found.dropped.collect()}
+
+    whole = read()
+    monkeypatch.setattr("wakeline.sources.folder.LARGE_JSON", 100)
+    for size in ("700", "5000", "134217728"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            assert read() == whole
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(whole[0]) == 400 and whole[1] == {"a.json": 0, "b.json": 0, "c.json": 1, "cut.json": 1, "no_comma.json": 1, "bad.json": 1}
