@@ -7,6 +7,7 @@ from itertools import combinations
 from math import log10
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -280,6 +281,19 @@ def test_word_scores_match_their_formula(docs):
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(words), sum(counts[w] > 0 for w in words), total) and r["score"] < 0
 
 
+def test_weights_fit_all_training_words(spark):
+    """At the best weights, the slope over all words is nil, but for the pull toward equal ones."""
+    words = pd.DataFrame({"word": sorted({w for i in range(3000) for w in mixing.tokens(text(i, 12)) if w})})
+    words["n"] = np.arange(len(words)) % 7 + 1
+    found = next(mixing.slot_counts(iter([words])))
+    counts = np.zeros((len(mixing.ORDERS) * mixing.SLOTS, 2))
+    counts[found["slot"]] = found[["zeros", "ones"]]
+    counts = counts.reshape(len(mixing.ORDERS), mixing.SLOTS, 2)
+    weights = mixing.learn_weights(spark.createDataFrame(words).repartition(3), counts)
+    slope = [mixing.slopes(words["word"].tolist(), words["n"].to_numpy(float), counts, w)[:, 0] for w in (weights, np.full_like(weights, 0.2))]
+    assert np.abs(slope[0] - 10 * (weights - 0.2)).max() < 0.05 * np.abs(slope[1]).max()
+
+
 def test_passages_within_the_edit_budget():
     item = text(50, 20)
     finder = decontaminate.PassageFinder([(1, item), (2, None), (3, " ")], 0.1)
