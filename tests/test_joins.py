@@ -5,6 +5,8 @@ import os
 from collections import defaultdict
 
 from compare import spark_rows
+from pyspark.sql import functions as F
+
 from wakeline.operators import proximity, regions
 from wakeline.plans import events as E
 from wakeline.sources.tables import read_table
@@ -46,3 +48,9 @@ def test_area_join_same_with_and_without_broadcast(spark, data_root):
     shuffled = spark_rows(regions.tag_custom_areas(pings, areas, max_broadcast=0))
     coarse = spark_rows(regions.tag_custom_areas(pings, areas, cell=7.5))
     assert broadcast == shuffled == coarse
+
+
+def test_pings_are_copied_to_few_cubes(spark):
+    """Positions made up for the test."""
+    places = spark.range(20000).select((F.rand(1) * 180 - 90).alias("lat"), (F.rand(2) * 360 - 180).alias("lon"))
+    assert places.count() < proximity.in_reached_cubes(places, 0.5).count() < 4 * places.count()

@@ -3,9 +3,10 @@
 A distance join done as an equi-join.  Positions become points on a sphere
 of radius 3440.065 nm in three dimensions; the straight-line (chord)
 distance never exceeds the great-circle distance, so two pings within
-``max_nm`` lie in the same or adjacent cubes of side ``max_nm``.  Each ping
-is keyed by (minute, cube); the other side of the join is each ping copied
-to its 27 neighbouring cubes.  The exact great-circle test then filters the
+``max_nm`` differ by no more in any dimension.  Each ping is keyed by
+(minute, cube) with cubes a few times wider than ``max_nm``; the other side of
+the join is each ping copied to the cubes within its reach, mostly its own
+alone and eight at most.  The exact great-circle test then filters the
 candidates.  Work is spread over (minute, cube) keys, so no vessel or region
 is gathered in one task, and the candidates per key are bounded by how many
 pings fit in a small cube in one minute.
@@ -21,6 +22,9 @@ from wakeline.functions.times import utc_minute
 from wakeline.sources.pings import without_internal
 
 PROXIMITY_CONFIDENCE = 0.75
+# Side of a cube in reaches: wider cubes mean fewer copies, but more pairs to test.
+CUBE_REACHES = 4
+CUBE = ("cx", "cy", "cz")
 
 
 def _xyz(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
@@ -29,6 +33,16 @@ def _xyz(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
     return r * F.cos(la) * F.cos(lo), r * F.cos(la) * F.sin(lo), r * F.sin(la)
 
 
+def in_reached_cubes(pings: DataFrame, max_nm: float) -> DataFrame:
+    """Each ping once for every cube that lies within ``max_nm`` of it in each dimension."""
+    size = F.lit(float(max_nm * CUBE_REACHES))
+    # A little more than the distance, for what rounding takes.
+    reach = F.lit(max_nm + 1e-6)
+    for c, at in zip(CUBE, _xyz(F.col("lat"), F.col("lon")), strict=True):
+        pings = pings.select("*", F.explode(F.sequence(F.floor((at - reach) / size).cast("long"), F.floor((at + reach) / size).cast("long"))).alias(c))
+    return pings
+
+
 def detect_proximity(pings: DataFrame, max_nm: float = 0.5) -> DataFrame:
     """One row per pair of pings of different vessels (``vessel_a < vessel_b``),
     in the same UTC minute, at most ``max_nm`` nautical miles apart."""
@@ -38,33 +52,22 @@ def detect_proximity(pings: DataFrame, max_nm: float = 0.5) -> DataFrame:
         & F.col("lat").between(-90, 90)
         & F.col("lon").between(-180, 180)
     )
-    x, y, z = _xyz(F.col("lat"), F.col("lon"))
-    size = F.lit(float(max_nm))
+    size = F.lit(float(max_nm * CUBE_REACHES))
     base = p.select(
         "mmsi",
         "ts",
         "lat",
         "lon",
         utc_minute(F.col("ts")).alias("minute"),
-        F.floor(x / size).cast("long").alias("cx"),
-        F.floor(y / size).cast("long").alias("cy"),
-        F.floor(z / size).cast("long").alias("cz"),
+        *[F.floor(at / size).cast("long").alias(c) for c, at in zip(CUBE, _xyz(F.col("lat"), F.col("lon")), strict=True)],
     )
-    offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
-    spread = (
-        base.select("*", F.explode(offsets).alias("dx"))
-        .select("*", F.explode(offsets).alias("dy"))
-        .select("*", F.explode(offsets).alias("dz"))
-        .select(
-            F.col("mmsi").alias("vessel_b"),
-            F.col("ts").alias("ts_b"),
-            F.col("lat").alias("lat_b"),
-            F.col("lon").alias("lon_b"),
-            "minute",
-            (F.col("cx") + F.col("dx")).alias("cx"),
-            (F.col("cy") + F.col("dy")).alias("cy"),
-            (F.col("cz") + F.col("dz")).alias("cz"),
-        )
+    spread = in_reached_cubes(p, max_nm).select(
+        F.col("mmsi").alias("vessel_b"),
+        F.col("ts").alias("ts_b"),
+        F.col("lat").alias("lat_b"),
+        F.col("lon").alias("lon_b"),
+        utc_minute(F.col("ts")).alias("minute"),
+        *CUBE,
     )
     a = base.select(
         F.col("mmsi").alias("vessel_a"),
