@@ -28,9 +28,19 @@ def test_batches_give_the_events_of_one_run(spark, tmp_path):
 def test_a_batch_reads_only_its_days(spark, tmp_path, monkeypatch):
     store = EventStore(spark, str(tmp_path))
     store.process("first", spark.createDataFrame(REPORTS, SCHEMA))
+    # Plans shorten long paths, and with them the name of the table.
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
     plans = []
     joined = type(spark.range(1)).join
     monkeypatch.setattr(type(spark.range(1)), "join", lambda self, *a, **k: plans.append(self._jdf.queryExecution().executedPlan().toString()) or joined(self, *a, **k))
     store.process("second", spark.createDataFrame([("7", "2024-03-06T02:00:00", 30.0, -90.0, 5.0, 90.0)], SCHEMA))
     reads = [line for plan in plans for line in plan.splitlines() if "/pings]" in line and "FileScan" in line]
     assert reads and all("PartitionFilters: [" in line and "day" in line.split("PartitionFilters: [")[1].split("]")[0] for line in reads)
+
+
+def test_tables_are_written_once(spark, tmp_path):
+    store = EventStore(spark, str(tmp_path))
+    for i in (0, 3):
+        store.process(f"b{i}", spark.createDataFrame(REPORTS[i:i + 3], SCHEMA))
+    assert {p.name for p in tmp_path.iterdir()} == {"pings", "events", "event_stats", "status", "state", "partials", "vessel_days", "batches"}
+    assert spark_rows(store.events()) == spark_rows(detect_events(prepare_pings(spark.createDataFrame(REPORTS, SCHEMA))))
