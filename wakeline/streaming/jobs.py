@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wakeline.config import DEFAULT_SETTINGS, DetectionSettings
-from wakeline.session import use_utc
+from wakeline.session import materialize, use_utc
 from wakeline.sources import nmea
 from wakeline.streaming.store import EventStore
 
@@ -76,7 +76,7 @@ def run_log_stream(
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        classified = nmea.classify_lines(batch).withColumn("batch_id", F.lit(batch_id))
+        classified = materialize(nmea.classify_lines(batch)).withColumn("batch_id", F.lit(batch_id))
         good = classified.where(F.col("reason").isNull()).select(*nmea.NMEA_PING_COLUMNS, "batch_id")
         bad = classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason", "batch_id")
         good.write.mode("overwrite").parquet(f"{base}/pings/batch_id={batch_id}")
