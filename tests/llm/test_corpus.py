@@ -294,6 +294,26 @@ def test_weights_fit_all_training_words(spark):
     assert np.abs(slope[0] - 10 * (weights - 0.2)).max() < 0.05 * np.abs(slope[1]).max()
 
 
+def test_weights_need_few_readings(spark, monkeypatch):
+    """Beyond the words to start from, which are few, all words are read once or twice (words made up for the test)."""
+    monkeypatch.setattr(mixing, "START_WORDS", 2000, raising=False)
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    letters = np.random.default_rng(5).choice(list(b"eeeettaaoinshrdlu"), (20_000, 7)).astype(np.uint8)
+    rows = pd.DataFrame({"word": sorted({bytes(w) for w in letters})}).assign(n=2)
+    counts = np.zeros((len(mixing.ORDERS) * mixing.SLOTS, 2))
+    found = next(mixing.slot_counts(iter([rows])))
+    counts[found["slot"]] = found[["zeros", "ones"]]
+    words = spark.createDataFrame(rows.sample(frac=1, random_state=1), "word binary, n long").repartition(2)
+    mixing.learn_weights(words.mapInPandas(counted, words.schema), counts.reshape(len(mixing.ORDERS), mixing.SLOTS, 2))
+    assert reads.value < 2.9 * len(rows)
+
+
 def test_passages_within_the_edit_budget():
     item = text(50, 20)
     finder = decontaminate.PassageFinder([(1, item), (2, None), (3, " ")], 0.1)
