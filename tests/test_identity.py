@@ -44,3 +44,17 @@ def test_tables_are_written_once(spark, tmp_path):
         store.process(f"b{i}", spark.createDataFrame(REPORTS[i:i + 3], SCHEMA))
     assert {p.name for p in tmp_path.iterdir()} == {"pings", "events", "event_stats", "status", "state", "partials", "vessel_days", "batches"}
     assert spark_rows(store.events()) == spark_rows(detect_events(prepare_pings(spark.createDataFrame(REPORTS, SCHEMA))))
+
+
+def test_a_batch_is_read_for_its_days_and_its_pings_only(spark, tmp_path):
+    store = EventStore(spark, str(tmp_path))
+    store.process("first", spark.createDataFrame(REPORTS, SCHEMA))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    store.process("second", spark.createDataFrame(REPORTS, SCHEMA).mapInPandas(counted, SCHEMA))
+    assert read.value <= 2 * len(REPORTS)
