@@ -15,7 +15,7 @@ from wakeline.config import DEFAULT_SETTINGS, DetectionSettings
 from wakeline.functions.geo import haversine_nm, region_name
 from wakeline.operators.detect import is_arrival, is_departure
 from wakeline.operators.regions import within_areas
-from wakeline.operators.sequence import with_adjacent
+from wakeline.operators.sequence import with_adjacent, with_neighbours
 from wakeline.operators.tracks import track_rank_key, with_previous
 from wakeline.session import materialize
 from wakeline.sources.pings import BUCKET
@@ -150,14 +150,12 @@ def area_visits(pings: DataFrame, areas: DataFrame, settings: DetectionSettings
     A visit is an unbroken run of the vessel's report times inside the area.  Only times
     inside areas are followed; each knows the vessel's times before and after it.
     """
-    p = pings.where(F.col("mmsi").isNotNull() & F.col("ts").isNotNull() & on_earth(F.col("lat"), F.col("lon"))).select("mmsi", "ts", "lat", "lon")
+    p = pings.where(F.col("mmsi").isNotNull() & F.col("ts").isNotNull() & on_earth(F.col("lat"), F.col("lon"))).select("mmsi", "ts", "lat", "lon").distinct()
     bucket, time = _time_bucket(F.col("ts"), settings), F.struct("ts")
-    times = with_adjacent(p.select("mmsi", "ts").distinct(), "mmsi", bucket, time, time, "earlier")
-    times = with_adjacent(times, "mmsi", bucket, time, time, "later", forward=True)
+    times = with_neighbours(p.select("mmsi", "ts").distinct(), "mmsi", bucket, time, time, "earlier", "later")
     inside = within_areas(p, areas).select(F.struct("area_id", "area_name", "mmsi").alias("visit"), "mmsi", "ts").distinct()
     inside = materialize(inside.join(times, ["mmsi", "ts"]).select("visit", "ts", "earlier", "later"))
-    runs = with_adjacent(inside, "visit", bucket, time, time, "before")
-    runs = with_adjacent(runs, "visit", bucket, time, time, "after", forward=True)
+    runs = with_neighbours(inside, "visit", bucket, time, time, "before", "after")
     runs = runs.withColumn("first", F.coalesce(F.col("before.ts") != F.col("earlier.ts"), F.lit(True)))
     runs = runs.withColumn("last", F.coalesce(F.col("after.ts") != F.col("later.ts"), F.lit(True)))
     ends = with_adjacent(runs.where("first or last"), "visit", bucket, time, F.struct("ts", "later"), "end", forward=True)
