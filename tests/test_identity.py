@@ -58,3 +58,9 @@ def test_a_batch_is_read_for_its_days_and_its_pings_only(spark, tmp_path):
 
     store.process("second", spark.createDataFrame(REPORTS, SCHEMA).mapInPandas(counted, SCHEMA))
     assert read.value <= 2 * len(REPORTS)
+
+
+def test_days_of_a_batch_are_found_without_shuffling_its_reports(spark, tmp_path):
+    days = EventStore(spark, str(tmp_path))._vessel_days(spark.createDataFrame(REPORTS * 2, SCHEMA))
+    assert sorted(map(str, spark_rows(days))) == sorted(map(str, spark_rows(prepare_pings(spark.createDataFrame(REPORTS, SCHEMA)).selectExpr("mmsi", "to_date(ts) as day").distinct())))
+    assert days._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
