@@ -103,6 +103,18 @@ def test_repeated_passages_match_brute_force(docs):
     assert sorted((r["doc_id"], bytes(r["kept"])) for r in repeats.without_repeats(docs).collect()) == sorted(want)
 
 
+def test_a_phrase_in_very_many_texts_is_not_cut_into_windows(spark):
+    """Every text is made up: a phrase of 190 bytes between words that few or no other texts have there."""
+    phrase = text(6, 30)[:190]
+    rows = [(i, f"{text(i, 20)} {'abcd'[i % 4] * (i % 7)} {phrase} {i % 5 * 'xy'} {text(1000 + i, 20)}") for i in range(500)]
+    starts = Counter(t[k:k + 200] for _, t in rows for k in range(len(t) - 199))
+    want = {i: len({b for k in range(len(t) - 199) if starts[t[k:k + 200]] > 1 for b in range(k, k + 200)}) for i, t in rows}
+    found = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert "sequence(" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {r["doc_id"]: sum(s["end"] - s["start"] for s in r["removed"]) for r in found.collect()} == want
+    assert len(set(want.values())) > 3
+
+
 def test_suffix_array():
     for data in (b"a", b"aaaa", b"banana", b"mississippi" * 9, bytes(random.Random(1).choices(range(3), k=500))):
         order = suffixes.suffix_array(np.frombuffer(data, np.uint8), len(data)).tolist()

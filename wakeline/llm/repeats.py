@@ -8,8 +8,9 @@ one.  Where a key has different segments, one text of each is dealt to shards by
 key, and each shard finds its repeated windows in a suffix array built by
 induced sorting.  Keys with very many
 different segments, such as the edges of a phrase that a large part of the
-corpus contains, are settled by counting their windows instead, which spreads
-over all tasks.
+corpus contains, are divided: their segments are filed again under the smallest
+hash among longer strings, which parts most of them, and so on up to whole
+windows, where equal keys mean equal windows.
 """
 
 from __future__ import annotations
@@ -24,14 +25,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 from xxhash import xxh3_64_intdigest
 
-from wakeline.llm.common import Scratch, table
+from wakeline.llm.common import Scratch, table, whole_groups
 from wakeline.llm.suffixes import repeated_windows
 
 WINDOW = 200
-INNER = 100
+# Lengths of the strings whose smallest hash is a key; each divides the crowded keys of the one before.
+INNER = (100, 150, 175, 190, WINDOW)
 LONGEST = 128
 CROWDED = 200
-SHARD_BYTES = 4_000_000
 BASE = 0x9E3779B97F4A7C15 | 1
 
 
@@ -42,21 +43,22 @@ def powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
 
 
-def segments(data: np.ndarray, up: np.ndarray, down: np.ndarray) -> tuple[np.ndarray, ...]:
+def segments(data: np.ndarray, up: np.ndarray, down: np.ndarray, inner: int = INNER[0]) -> tuple[np.ndarray, ...]:
     """First window, number of windows and key of each segment of a text of at least 200 bytes.
 
+    A key is the smallest hash among the strings of ``inner`` bytes in a window.
     The last array says whether the key's string occurs twice in the text, so
     that the segment may repeat itself.
     """
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=sums[1:])
-    low = (sums[INNER:] - sums[:-INNER]) * down[:len(data) - INNER + 1]
+    low = (sums[inner:] - sums[:-inner]) * down[:len(data) - inner + 1]
     low ^= low >> np.uint64(32)
     low *= np.uint64(0xD6E8FEB86659FD93)
     low ^= low >> np.uint64(32)
     every = np.sort(low)
     twice = every[1:][every[1:] == every[:-1]]
-    reach, need = 1, WINDOW - INNER + 1
+    reach, need = 1, WINDOW - inner + 1
     while reach < need:
         step = min(reach, need - reach)
         low = np.minimum(low[:-step], low[step:])
@@ -75,9 +77,9 @@ def segments(data: np.ndarray, up: np.ndarray, down: np.ndarray) -> tuple[np.nda
 
 @F.pandas_udf(BinaryType())
 def packed(texts: pd.Series) -> pd.Series:
-    """Texts compressed, for the way through a shuffle; null counts as empty."""
+    """Texts, given as bytes, compressed for the way through a shuffle."""
     press = zstandard.ZstdCompressor(level=3)
-    return texts.map(lambda text: press.compress(encoded(text)))
+    return texts.map(press.compress)
 
 
 def unpacked(bodies: pd.Series) -> list[bytes]:
@@ -85,22 +87,18 @@ def unpacked(bodies: pd.Series) -> list[bytes]:
     return [open_up.decompress(body) for body in bodies]
 
 
-def encoded(text: str | None) -> bytes:
-    return (text or "").encode("utf-8", "surrogatepass")
-
-
-def filed_segments(docs: DataFrame) -> DataFrame:
+def filed_segments(docs: DataFrame, inner: int) -> DataFrame:
     """``row_key``, a ``digest`` of the bytes, and what ``segments`` gives, for every segment of every text."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         up, down = powers(1 << 16)
         for batch in batches:
             found, digests = [], []
-            for row_key, text in zip(batch["row_key"], map(encoded, batch["text"]), strict=True):
+            for row_key, text in zip(batch["row_key"], batch["text"], strict=True):
                 if len(text) >= WINDOW:
                     if len(text) > len(up):
                         up, down = powers(2 * len(text))
-                    first, windows, key, twice = segments(np.frombuffer(text, np.uint8), up, down)
+                    first, windows, key, twice = segments(np.frombuffer(text, np.uint8), up, down, inner)
                     found.append((np.full(len(first), row_key), first, windows, key, twice))
                     view = memoryview(text)
                     digests += [xxh3_64_intdigest(view[a:b]) for a, b in zip(first.tolist(), (first + windows + WINDOW - 1).tolist(), strict=True)]
@@ -146,40 +144,19 @@ def repeated_in_shards(distinct: DataFrame) -> DataFrame:
         return pd.DataFrame({"key": part["key"], "digest": part["digest"], "spans": [runs(f) for f in np.split(found, np.cumsum(counts)[:-1])]})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
-        size = 0
-        for batch in batches:
-            held.append(batch)
-            size += int(batch["body"].str.len().sum())
-            if size >= SHARD_BYTES:
-                every = pd.concat(held, ignore_index=True)
-                last = int((every["key"] != every["key"].iloc[-1]).to_numpy().nonzero()[0].max(initial=-1)) + 1
-                if last:
-                    yield flagged(every.iloc[:last])
-                held = [every.iloc[last:]]
-                size = int(held[0]["body"].str.len().sum())
-        if size:
-            yield flagged(pd.concat(held, ignore_index=True))
+        yield from map(flagged, whole_groups(batches, "key"))
 
     return distinct.repartition("key").sortWithinPartitions("key").select("key", "digest", "body").mapInPandas(
         run, "key long, digest long, spans array<struct<start: int, end: int>>")
 
 
-def repeated_by_count(distinct: DataFrame) -> DataFrame:
-    """The same for segments of crowded keys, by counting each window's hash."""
-    windows = distinct.select("key", "digest", F.explode(F.sequence(F.lit(1), F.length("body") - WINDOW + 1)).alias("at"), "body")
-    hashed = windows.select("key", "digest", "at", *[F.xxhash64(F.substring("body", F.col("at"), F.lit(WINDOW)), F.lit(i)).alias(f"w{i}") for i in (0, 1)])
-    often = hashed.groupBy("w0", "w1").agg(F.count("*").alias("n")).where("n > 1").select("w0", "w1")
-    span = F.struct((F.col("at") - 1).alias("start"), (F.col("at") - 1 + WINDOW).alias("end"))
-    return hashed.join(often, ["w0", "w1"]).groupBy("key", "digest").agg(F.collect_list(span).alias("spans"))
-
-
-def repeated_spans(docs: DataFrame, scratch: Scratch) -> DataFrame:
+def repeated_spans(docs: DataFrame, scratch: Scratch, level: int = 0) -> DataFrame:
     """Repeated stretches of each text: ``row_key`` and ``spans`` in bytes, possibly overlapping.
 
-    ``docs`` has ``row_key`` (a number for each different row) and ``text``.
+    ``docs`` has ``row_key`` (a number for each different row) and ``text`` as
+    bytes.  The segments of a crowded key are texts of the next level.
     """
-    filed = scratch.save(filed_segments(docs))
+    filed = scratch.save(filed_segments(docs, INNER[level]))
     often = filed.groupBy("key").agg(F.count("*").alias("n"), F.max("twice").alias("twice")).where("n > 1 or twice").select("key")
     shared = scratch.save(filed.join(often, "key"))
     scratch.drop(filed)
@@ -191,7 +168,13 @@ def repeated_spans(docs: DataFrame, scratch: Scratch) -> DataFrame:
     bodies = scratch.save(cut_segments(docs.select("row_key", packed("text").alias("packed")).join(places, "row_key").select("packed", "places")).join(crowds, "key"))
     whole = F.array(F.struct(F.lit(0).alias("start"), (F.col("place.windows") + WINDOW - 1).alias("end")))
     found = distinct.where("copies > 1").select("key", "digest", whole.alias("spans"))
-    found = found.union(repeated_in_shards(bodies.where(F.col("n") <= CROWDED))).union(repeated_by_count(bodies.where(F.col("n") > CROWDED)))
+    crowded = bodies.where(F.col("n") > CROWDED).select("key", F.col("digest").alias("row_key"), F.col("body").alias("text"))
+    if level + 1 == len(INNER) or crowded.isEmpty():
+        found = found.union(repeated_in_shards(bodies))
+    else:
+        finer = scratch.save(repeated_spans(crowded.select("row_key", "text"), scratch, level + 1))
+        found = found.union(repeated_in_shards(bodies.where(F.col("n") <= CROWDED))).union(
+            crowded.select("key", "row_key").join(finer, "row_key").select("key", "row_key", "spans"))
     placed = shared.select("row_key", "first", "key", "digest").join(found, ["key", "digest"]).select("row_key", "first", F.explode("spans").alias("span"))
     return placed.groupBy("row_key").agg(F.collect_set(F.struct(
         (F.col("first") + F.col("span.start")).alias("start"), (F.col("first") + F.col("span.end")).alias("end"))).alias("spans"))
@@ -215,7 +198,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     window occurs.  A null text counts as empty; equal rows repeat each other.
     """
     scratch = Scratch(docs.sparkSession)
-    keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
+    keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"), F.xxhash64("doc_id", "text").alias("row_key"))
     spans = repeated_spans(keyed.select("row_key", "text"), scratch)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -1,4 +1,7 @@
-"""Suffix arrays of byte strings by induced sorting, with array operations throughout."""
+"""Suffix arrays of byte strings by induced sorting, with array operations throughout.
+
+Positions are 32-bit numbers, so a string has less than 2 GiB.
+"""
 
 from __future__ import annotations
 
@@ -16,7 +19,7 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     """
     text = np.append(data.astype(np.int16) + 1, np.int16(0))
     smaller = classes(text)
-    starts = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
+    starts = (np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1).astype(np.int32)
     order = induced(text, smaller, starts)
     order = order[np.isin(order, starts, kind="table")] if len(order) else order
     names = stretch_names(text, starts, order)
@@ -27,13 +30,7 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
 def classes(text: np.ndarray) -> np.ndarray:
     """Whether each suffix is smaller than the next; equal first bytes decide as the next suffix does."""
     change = np.flatnonzero(np.diff(text))
-    rising = np.zeros(len(text), bool)
-    rising[-1] = True
-    if len(change):
-        following = np.searchsorted(change, np.arange(len(text) - 1))
-        at = change[np.minimum(following, len(change) - 1)]
-        rising[:-1] = text[at] < text[at + 1]
-    return rising
+    return np.append(np.repeat(text[change] < text[change + 1], np.diff(change, prepend=-1)), True)
 
 
 def induced(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
@@ -42,7 +39,7 @@ def induced(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndar
     seeded = by_first(text, seeds)
     larger: list[list[np.ndarray]] = [[] for _ in range(top)]
     for c in range(top):
-        wave = np.concatenate(larger[c]) if larger[c] else np.zeros(0, np.int64)
+        wave = np.concatenate(larger[c]) if larger[c] else np.zeros(0, np.int32)
         found = [wave]
         while len(wave):
             before = wave[wave > 0] - 1
@@ -57,7 +54,7 @@ def induced(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndar
             spread(text, before[~smaller[before]], larger)
     less: list[list[np.ndarray]] = [[] for _ in range(top)]
     for c in range(top - 1, -1, -1):
-        wave = np.concatenate(less[c]) if less[c] else np.zeros(0, np.int64)
+        wave = np.concatenate(less[c]) if less[c] else np.zeros(0, np.int32)
         found = [wave]
         while len(wave):
             before = wave[wave > 0] - 1
@@ -70,7 +67,7 @@ def induced(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndar
         before = larger[c][0][::-1]
         before = before[before > 0] - 1
         spread(text, before[smaller[before]], less)
-    end = np.array([len(text) - 1])
+    end = np.array([len(text) - 1], np.int32)
     return np.concatenate([end, *[part for c in range(top) for part in (larger[c][0], less[c][0][::-1])]])
 
 
@@ -142,7 +139,7 @@ def repeated_windows(data: np.ndarray, valid: np.ndarray, size: int) -> np.ndarr
     keep = np.zeros(len(data), bool)
     keep[valid] = True
     order = order[keep[order]]
-    before = np.full(len(data), -1, np.int64)
+    before = np.full(len(data), -1, np.int32)
     before[order[1:]] = order[:-1]
     has = valid[before[valid] >= 0]
     equal = common_length(words_at(data), has, before[has], np.full(len(has), size))
